@@ -1,0 +1,63 @@
+"""Heavy hitters in bounded memory (Misra-Gries summaries).
+
+Each task summarizes its rows with at most ``k`` counters: a batch is
+counted exactly, merged into the task's summary, and the summary is cut
+back to ``k`` counters by subtracting the (k+1)-th largest count.  The
+summaries of all tasks are merged the same way with DataFrame operations.
+Every estimate undercounts by at most ``N / (k + 1)``, so any value with a
+frequency above that bound survives (Agarwal et al., "Mergeable
+summaries", 2012).
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _prune(counts: pd.Series, k: int) -> pd.Series:
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    pruned = counts - cut
+    return pruned[pruned > 0]
+
+
+def _partition_summary(column: str, k: int):
+    def run(batches):
+        summary = pd.Series(dtype="int64")
+        total = 0
+        for pdf in batches:
+            values = pdf[column].dropna()
+            total += len(values)
+            batch = values.value_counts()
+            summary = _prune(summary.add(batch, fill_value=0).astype("int64"), k)
+        out = pd.DataFrame({"value": summary.index.astype("int64"), "count": summary.values.astype("int64")})
+        out["rows"] = 0
+        # One extra row carries the number of values the task has seen.
+        tally = pd.DataFrame({"value": pd.array([None], dtype="Int64"), "count": [0], "rows": [total]})
+        yield pd.concat([out, tally], ignore_index=True)
+
+    return run
+
+
+def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
+    """Approximate counts of frequent values of a long column.
+
+    Returns ``value``, ``estimate`` (at most ``N / (k + 1)`` below the true
+    count, never above) and ``total`` (N, the number of non-null values).
+    """
+    schema = T.StructType(
+        [T.StructField("value", T.LongType()), T.StructField("count", T.LongType()), T.StructField("rows", T.LongType())]
+    )
+    parts = df.select(column).mapInPandas(_partition_summary(column, k), schema)
+    merged = parts.groupBy("value").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    total = merged.agg(F.sum("rows")).scalar()
+    counters = merged.where(F.col("value").isNotNull())
+    top = counters.orderBy(F.desc("count")).limit(k + 1)
+    edge = top.agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("c"))
+    cut = edge.select(F.when(F.col("n") > k, F.col("c")).otherwise(F.lit(0))).scalar()
+    pruned = counters.select("value", (F.col("count") - cut).alias("estimate")).where(F.col("estimate") > 0)
+    return pruned.select("value", F.col("estimate").cast("double").alias("estimate"), total.alias("total"))
