@@ -47,10 +47,25 @@ def _list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(folder)]
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[str]:
+    """Committed versions under ``root``, oldest first."""
+    return sorted(n[: -len(".commit")] for n in _list_names(spark, f"{root}/{COMMIT_DIR}") if n.endswith(".commit"))
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
     """The newest committed version under ``root``, or None."""
-    names = [n[: -len(".commit")] for n in _list_names(spark, f"{root}/{COMMIT_DIR}") if n.endswith(".commit")]
-    return max(names) if names else None
+    versions = committed_versions(spark, root)
+    return versions[-1] if versions else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
+    return _list_names(spark, path)
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -68,10 +83,10 @@ class Publisher:
     they are; they are copied forward so that every version is complete.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = f"{time.time_ns():020d}"
+        self.version = version or f"{time.time_ns():020d}"
         self.tables: list[str] = []
 
     @property
@@ -83,7 +98,8 @@ class Publisher:
 
     def write(self, table: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
         """Writes one table of this version and returns it read back from storage."""
-        writer = df.write.mode("errorifexists")
+        # A version folder belongs to one run; a replay of the same run rewrites it.
+        writer = df.write.mode("overwrite")
         cols = list(partition_by)
         if cols:
             writer = writer.partitionBy(*cols)
