@@ -60,6 +60,8 @@ def quarantine_rules() -> list[tuple[str, Column]]:
 def quarantined(staged_with_raw: DataFrame, rules: list[tuple[str, Column]] | None = None) -> DataFrame:
     """One row per line and failed rule, with the exported date text."""
     rules = rules or quarantine_rules()
+    if "raw_date" not in staged_with_raw.columns:
+        staged_with_raw = staged_with_raw.withColumn("raw_date", F.lit(None).cast("string"))
     reasons = F.array(*[F.when(cond, F.lit(reason)) for reason, cond in rules])
     tagged = staged_with_raw.select(
         "line_no", "export_date", "transaction_id", "raw_date", F.explode(F.array_compact(reasons)).alias("reason")
