@@ -61,6 +61,8 @@ def is_blank(c: Column | str) -> Column:
 
 
 def normalize_variant(c: Column | str) -> Column:
-    """Folds spelling variants: no-break spaces to spaces, trimmed, upper-cased."""
+    """Folds spelling variants: no-break spaces to spaces, trimmed of any
+    Unicode white space, upper-cased."""
     spaced = F.regexp_replace(_col(c), "\u00a0", " ")
-    return F.upper(F.regexp_replace(spaced, r"^\s+|\s+$", ""))
+    edge = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]+"
+    return F.upper(F.regexp_replace(spaced, f"^{edge}|{edge}$", ""))
