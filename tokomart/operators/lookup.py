@@ -34,3 +34,27 @@ def attach_key(
     tagged = facts.withColumn("_fact_value", value)
     joined = tagged.join(lookup, tagged["_fact_value"].eqNullSafe(lookup["_lookup_value"]), "left")
     return joined.drop("_fact_value", "_lookup_value")
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Joins a per-group table to row-level data on ``keys``, null matching null.
+
+    The per-group side is broadcast when its row count is within the limit,
+    so a group holding a large share of the rows never meets in one task;
+    beyond the limit both sides are shuffled and adaptive execution splits
+    skewed partitions.  ``small``'s key columns are dropped from the result.
+    """
+    renamed = small.withColumnsRenamed({k: f"_small_{k}" for k in keys})
+    if small.count() <= broadcast_row_limit:
+        renamed = F.broadcast(renamed)
+    cond = None
+    for k in keys:
+        c = big[k].eqNullSafe(renamed[f"_small_{k}"])
+        cond = c if cond is None else cond & c
+    return big.join(renamed, cond, how).drop(*[f"_small_{k}" for k in keys])

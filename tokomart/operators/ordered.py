@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tokomart.operators.lookup import join_small
 from tokomart.session import checkpoint_root
 
 
@@ -158,11 +159,7 @@ def exact_quantiles(
     values = df.where(F.col(value).isNotNull()).select(*keys, value)
     ranked = ordered_prefix(values, keys, [value], num_partitions=num_partitions)
     counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumnsRenamed({k: f"_g_{k}" for k in keys})
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & ranked[k].eqNullSafe(F.col(f"_g_{k}"))
-    with_n = ranked.join(counts, cond, "inner").drop(*[f"_g_{k}" for k in keys])
+    with_n = join_small(ranked, counts, keys)
     pos0 = F.col("seq") - 1
     needed = F.lit(False)
     for p in probs.values():

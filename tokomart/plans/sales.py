@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokomart.functions import NO_COUPON, delivery_category, delivery_days, is_blank, magnitude_bucket, month_index
+from tokomart.operators.lookup import join_small
 from tokomart.operators.ordered import exact_quantiles
 from tokomart.operators.trend import trend_coefficients
 from tokomart.plans.current import read_current
@@ -226,13 +227,10 @@ def amount_histogram_by_payment(spark: SparkSession, data_dir: str) -> DataFrame
 def anomalies(cur: DataFrame, threshold: float = 10.0, num_partitions: int | None = None) -> DataFrame:
     """Purchases whose robust z-score ``(amount - median) / MAD`` exceeds ``threshold`` in size."""
     rows = cur.where(F.col("total_amount").isNotNull()).select("transaction_id", "city", "total_amount")
-    med = exact_quantiles(rows, ["city"], "total_amount", {"m": 0.5}, num_partitions).select(
-        F.col("city").alias("_c1"), "m"
-    )
-    with_m = rows.join(med, rows["city"].eqNullSafe(med["_c1"])).drop("_c1")
-    dev = with_m.withColumn("dev", F.abs(F.col("total_amount") - F.col("m")))
-    mad = exact_quantiles(dev, ["city"], "dev", {"mad": 0.5}, num_partitions).select(F.col("city").alias("_c2"), "mad")
-    scored = dev.join(mad, dev["city"].eqNullSafe(mad["_c2"])).drop("_c2")
+    med = exact_quantiles(rows, ["city"], "total_amount", {"m": 0.5}, num_partitions).select("city", "m")
+    dev = join_small(rows, med, ["city"]).withColumn("dev", F.abs(F.col("total_amount") - F.col("m")))
+    mad = exact_quantiles(dev, ["city"], "dev", {"mad": 0.5}, num_partitions).select("city", "mad")
+    scored = join_small(dev, mad, ["city"])
     score = F.when(F.col("mad") != 0, (F.col("total_amount") - F.col("m")) / F.col("mad"))
     return (
         scored.withColumn("score", score)
