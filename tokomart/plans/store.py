@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokomart.functions import parse_date_strict
+
 from tokomart.operators.lines import staged_lines, type_lines
 from tokomart.plans.staging import STAGED_LINES_SQL
 from tokomart.operators.versions import latest_versions
@@ -57,6 +59,26 @@ def record_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def conform_records(lines: DataFrame) -> DataFrame:
+    """Strict record layout: a missing or invalid date or a missing number fails the job.
+
+    Use this where bad input must stop the load instead of being
+    quarantined; ``lines`` are typed lines keeping the exported date text
+    as ``raw_date``.
+    """
+    checked = []
+    for name in REQUIRED_FIELDS:
+        message = F.concat(F.lit(f"missing {name} on line "), F.col("line_no").cast("string"))
+        checked.append(F.coalesce(F.col(name), F.raise_error(message)).alias(name))
+    strict = lines.select(
+        "line_no",
+        parse_date_strict("raw_date").alias("transaction_date"),
+        *checked,
+        *[c for c in lines.columns if c not in REQUIRED_FIELDS and c not in ("line_no", "transaction_date")],
+    )
+    return record_rows(strict)
+
+
 def refresh_records(spark: SparkSession, staged: DataFrame, store_root: str) -> DataFrame:
     """Replaces the store with all loadable lines; unloadable lines go to quarantine."""
     from tokomart.plans.staging import quarantined

@@ -133,6 +133,11 @@ def coupon_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coupon_counts(read_records(spark, data_dir))
 
 
+def chart_series(report: DataFrame, label: str, value: str) -> DataFrame:
+    """Shapes a report as the ordered (label, value) series a chart draws."""
+    return report.select(F.col(label).alias("label"), F.col(value).alias("value")).orderBy("label")
+
+
 def listing(records: DataFrame) -> DataFrame:
     return records.select(
         "id",
