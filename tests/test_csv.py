@@ -19,7 +19,7 @@ from tokomart.sources.export import read_export
 ROWS = [
     (1, 10, "2024-01-05", 100.5, "KasPay", "Kurir, Toko", "2-3 days", None, ' Bukit "Mulia" ', 3, 1.0, dt.date(2024, 1, 6), 1),
     (2, None, "NA", None, "NA", "JNE", "", "", "nan", None, None, dt.date(2024, 1, 6), 2),
-    (3, 12, "2024-1-7", -5.0, "-", "Tiki", "1 minggu", "SALE20", "Sawah Lega", 14, 2.0, dt.date(2024, 1, 8), 3),
+    (3, 12, "2024-1-7", -5.0, "-", "Tiki", "1 minggu", "SALE20", "Sawah\u00a0Lega", 14, 2.0, dt.date(2024, 1, 8), 3),
 ]
 
 
@@ -33,7 +33,7 @@ def test_round_trip_of_export_rows(spark, scratch):
         (1, 10, "2024-01-05", 100.5, "KasPay", "Kurir, Toko", "2-3 days", None, ' Bukit "Mulia" ', 3, 1.0,
          dt.date(2024, 1, 6), 1),
         (2, None, None, None, None, "JNE", None, None, None, None, None, dt.date(2024, 1, 6), 2),
-        (3, 12, "2024-1-7", -5.0, "-", "Tiki", "1 minggu", "SALE20", "Sawah Lega", 14, 2.0, dt.date(2024, 1, 8), 3),
+        (3, 12, "2024-1-7", -5.0, "-", "Tiki", "1 minggu", "SALE20", "Sawah\u00a0Lega", 14, 2.0, dt.date(2024, 1, 8), 3),
     ]
 
 
