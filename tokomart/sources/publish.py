@@ -1,11 +1,12 @@
 """Publishing a set of tables so that readers never see a half-written state.
 
 Each run writes its tables into a fresh version folder under the publish
-root.  Only when every table is complete does the run write a small commit
-file that names the version; readers follow the newest commit file.  A run
-that fails part-way therefore leaves the previous publish in place, and a
-re-run writes a new version instead of overwriting a folder that readers
-may be using.  All file access goes through Spark's Hadoop file system, so
+root.  Only when every table is complete does the run write a one-row
+commit record naming the version and its tables (``_commits/version=V``);
+readers follow the newest commit record.  A run that fails part-way
+therefore leaves the previous publish in place, and a re-run writes a new
+version instead of overwriting a folder that readers may be using.  Commit
+records are written and listed with Spark's own readers and writers, so
 the same code works on HDFS, cloud object stores and local disks.
 """
 
@@ -14,74 +15,48 @@ from __future__ import annotations
 import time
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 COMMIT_DIR = "_commits"
+COMMIT_SCHEMA = "tables array<string>, version string"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Writes a small file atomically: a temporary name, then a rename."""
-    fs, target = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{time.time_ns()}")
-    out = fs.create(tmp, True)
+def commit_records(spark: SparkSession, root: str) -> DataFrame | None:
+    """All commit records under ``root`` (version, tables), or None before the first."""
     try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(tmp, target):
-        fs.delete(tmp, False)
-        raise OSError(f"could not commit {path}")
+        return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{COMMIT_DIR}")
+    except AnalysisException:
+        return None
 
 
-def _list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, folder = _fs(spark, path)
-    if not fs.exists(folder):
+def committed_versions(spark: SparkSession, root: str, table: str | None = None) -> list[str]:
+    """Committed versions under ``root`` (those holding ``table``, if given), oldest first."""
+    records = commit_records(spark, root)
+    if records is None:
         return []
-    return [status.getPath().getName() for status in fs.listStatus(folder)]
-
+    if table is not None:
+        records = records.where(F.array_contains("tables", table))
+    return sorted(r[0] for r in records.select("version").collect())
 
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed versions under ``root``, oldest first."""
-    return sorted(n[: -len(".commit")] for n in _list_names(spark, f"{root}/{COMMIT_DIR}") if n.endswith(".commit"))
 
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
+def latest_version(spark: SparkSession, root: str, table: str | None = None) -> str | None:
     """The newest committed version under ``root``, or None."""
-    versions = committed_versions(spark, root)
+    versions = committed_versions(spark, root, table)
     return versions[-1] if versions else None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder (empty when it does not exist)."""
-    return _list_names(spark, path)
-
-
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Reads ``table`` from the newest committed version under ``root``."""
-    version = latest_version(spark, root)
+    """Reads ``table`` from the newest committed version that holds it."""
+    version = latest_version(spark, root, table)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
     return spark.read.parquet(f"{root}/v={version}/{table}")
 
 
 class Publisher:
-    """Writes tables into one new version and commits them together.
-
-    ``carry`` names tables of the previous version that this run keeps as
-    they are; they are copied forward so that every version is complete.
-    """
+    """Writes tables into one new version and commits them together."""
 
     def __init__(self, spark: SparkSession, root: str, version: str | None = None):
         self.spark = spark
@@ -112,5 +87,6 @@ class Publisher:
 
     def commit(self) -> str:
         """Makes this version the one readers see."""
-        _write_text(self.spark, f"{self.root}/{COMMIT_DIR}/{self.version}.commit", "\n".join(self.tables) + "\n")
+        record = self.spark.createDataFrame([(self.tables,)], "tables array<string>")
+        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/{COMMIT_DIR}/version={self.version}")
         return self.version

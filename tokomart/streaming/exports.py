@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokomart.operators.lines import type_lines
 from tokomart.operators.versions import latest_versions
 from tokomart.schema import EXPORT_SCHEMA, STAGED_COLUMNS
-from tokomart.sources.publish import Publisher, committed_versions, latest_version, list_names, path_exists, read_published
+from tokomart.sources.publish import Publisher, latest_version, read_published
 
 # How long the de-duplication state remembers a line after its export date;
 # a copy of a file arriving within this delay of newer files is recognised.
@@ -152,55 +153,55 @@ def dropped_late_lines(spark: SparkSession, result_root: str) -> DataFrame:
 def latest_handler(table_root: str, compact_every: int = 8):
     """Upserts each batch by ``transaction_id``, merge-on-read.
 
-    A batch writes only its own newest line per transaction (as a delta);
-    the table is the newest line per transaction over the base and the
-    deltas, and every ``compact_every`` batches the deltas are folded into
-    a new base.  A line replaces a stored row only when it is later in
-    export order, which the newest-line rule guarantees in any order of
-    application.
+    A batch writes only its own newest line per transaction, as partition
+    ``batch=<id>`` of a delta table; the table is the newest line per
+    transaction over the last compacted base and the later deltas, and
+    every ``compact_every`` batches the deltas are folded into a new base.
+    A line replaces a stored row only when it is later in export order,
+    which the newest-line rule guarantees in any order of application.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _already_applied(spark, table_root, batch_id):
             return
-        delta_path = f"{table_root}/deltas/batch={batch_id}"
-        latest_versions(batch.select(*STAGED_COLUMNS)).write.mode("overwrite").parquet(delta_path)
+        newest = latest_versions(batch.select(*STAGED_COLUMNS)).withColumn("batch", F.lit(batch_id))
+        (
+            newest.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(f"{table_root}/deltas")
+        )
+        publisher = Publisher(spark, table_root, version=_batch_version(batch_id))
         if (batch_id + 1) % compact_every == 0:
-            table = current_table(spark, table_root, upto=batch_id)
-            publisher = Publisher(spark, table_root, version=_batch_version(batch_id))
-            publisher.write("current_purchases", table)
-            publisher.commit()
-        else:
-            publisher = Publisher(spark, table_root, version=_batch_version(batch_id))
-            publisher.write("marker", spark.range(0))
-            publisher.commit()
+            publisher.write("current_purchases", current_table(spark, table_root, upto=batch_id))
+        publisher.commit()
 
     return handle
 
 
 def current_table(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame:
     """The upserted table: newest line per transaction over the base and later deltas."""
-    commits = committed_versions(spark, table_root)
-    bases = [v for v in commits if path_exists(spark, f"{table_root}/v={v}/current_purchases")]
-    base_batch = int(bases[-1]) if bases else -1
+    base_version = latest_version(spark, table_root, "current_purchases")
+    base_batch = int(base_version) if base_version is not None else -1
     parts = []
-    if bases:
-        parts.append(spark.read.parquet(f"{table_root}/v={bases[-1]}/current_purchases"))
-    batches = [int(n.split("=", 1)[1]) for n in list_names(spark, f"{table_root}/deltas") if n.startswith("batch=")]
-    wanted = [b for b in batches if b > base_batch and (upto is None or b <= upto)]
-    if wanted:
-        parts.append(spark.read.parquet(*[f"{table_root}/deltas/batch={b}" for b in sorted(wanted)]))
+    if base_version is not None:
+        parts.append(read_published(spark, table_root, "current_purchases").select(*STAGED_COLUMNS))
+    try:
+        deltas = spark.read.parquet(f"{table_root}/deltas")
+    except AnalysisException:
+        deltas = None
+    if deltas is not None:
+        wanted = F.col("batch") > base_batch
+        if upto is not None:
+            wanted = wanted & (F.col("batch") <= upto)
+        parts.append(deltas.where(wanted).select(*STAGED_COLUMNS))
     if not parts:
-        return spark.createDataFrame([], type_lines_schema(spark))
+        return type_lines(spark.createDataFrame([], EXPORT_SCHEMA)).where(F.lit(False))
     union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p.select(*STAGED_COLUMNS))
-    return latest_versions(union.select(*STAGED_COLUMNS))
-
-
-def type_lines_schema(spark: SparkSession):
-    return type_lines(spark.createDataFrame([], EXPORT_SCHEMA)).schema
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return latest_versions(union)
 
 
 def stream_latest_purchases(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = 64) -> DataFrame:
