@@ -190,3 +190,15 @@ def test_null_city_keeps_its_fact_row(spark):
     assert fact.count() == 3
     assert fact.where(F.col("transaction_id") == 103).first()["city_id"] == 2
     assert dim.where(F.col("city").isNull()).first()["city_id"] == 2
+
+
+def test_one_pass_dimensions_equal_separate_builders(spark, data_root):
+    from tokomart.sources.export import read_export
+
+    valid = valid_lines(staged_lines(read_export(spark, f"{data_root}/odd")))
+    together = dims.build_dimensions(valid, marts.DIMENSION_BUILDERS)
+    for name, build in marts.DIMENSION_BUILDERS.items():
+        alone = build(valid)
+        assert together[name].columns == alone.columns, name
+        assert together[name].dtypes == alone.dtypes, name
+        assert sorted(map(tuple, together[name].collect()), key=str) == sorted(map(tuple, alone.collect()), key=str), name

@@ -84,3 +84,67 @@ KEYED_DIMENSIONS = {
     "coupon_code": (dim_coupon, coupon_value, "coupon_id"),
     "delivery_category": (dim_delivery_category, lambda: delivery_category("delivery_time"), "delivery_category_id"),
 }
+
+
+def _dimension_specs():
+    """Per dimension: value expression, published value column, its type, key column (or None)."""
+    return {
+        "dim_date": (F.col("transaction_date"), "transaction_date", "date", None),
+        "dim_customer": (F.col("customer_id"), "customer_id", "bigint", None),
+        "dim_product": (F.col("product_id"), "product_id", "bigint", None),
+        "dim_city": (F.col("city"), "city", "string", "city_id"),
+        "dim_payment_method": (F.col("payment_method"), "payment_method", "string", "payment_method_id"),
+        "dim_shipping_method": (F.col("shipping_method"), "shipping_method", "string", "shipping_method_id"),
+        "dim_coupon": (coupon_value(), "coupon_code", "string", "coupon_id"),
+        "dim_delivery_category": (
+            delivery_category("delivery_time"),
+            "delivery_category",
+            "string",
+            "delivery_category_id",
+        ),
+    }
+
+
+def build_dimensions(lines: DataFrame, names) -> dict[str, DataFrame]:
+    """Builds the named dimensions in one pass over ``lines``.
+
+    Every dimension value of a line becomes a ``(dimension, value)`` row of
+    one long table, which is aggregated once (keyed dimensions per export
+    date first, as in :func:`first_seen_keys`) and checkpointed; each
+    dimension is then a filter of that small table.  This reads the lines
+    once instead of once per dimension.
+    """
+    specs = _dimension_specs()
+    names = list(names)
+    entries = []
+    for name in names:
+        value, _, _, key = specs[name]
+        entries.append(
+            F.struct(
+                F.lit(name).alias("dimension"),
+                value.cast("string").alias("value"),
+                (F.col("export_date") if key else F.lit(None).cast("date")).alias("day"),
+                (F.col("line_no") if key else F.lit(None).cast("bigint")).alias("line"),
+            )
+        )
+    long = lines.select(F.inline(F.array(*entries)))
+    per_day = long.groupBy("dimension", "value", "day").agg(F.min("line").alias("_first"))
+    firsts = per_day.groupBy("dimension", "value").agg(F.min_by("_first", "day").alias("key")).checkpoint(eager=True)
+    out = {}
+    for name in names:
+        _, column, dtype, key = specs[name]
+        rows = firsts.where(F.col("dimension") == name)
+        if key:
+            out[name] = rows.select(F.col("value").alias(column), F.col("key").alias(key))
+        elif name == "dim_date":
+            d = F.col("value").cast("date")
+            out[name] = rows.select(
+                d.alias("transaction_date"),
+                date_key(d).alias("date_id"),
+                F.year(d).alias("year"),
+                F.month(d).alias("month"),
+                F.dayofmonth(d).alias("day"),
+            )
+        else:
+            out[name] = rows.select(F.col("value").cast(dtype).alias(column))
+    return out

@@ -85,7 +85,8 @@ def publish_mart(spark: SparkSession, mart: str, staged: DataFrame, mart_root: s
     publisher = Publisher(spark, mart_root)
     publisher.write("quarantine", quarantined(staged, _date_rule()))
     valid = valid_lines(staged)
-    published = {name: publisher.write(name, DIMENSION_BUILDERS[name](valid)) for name in MART_DIMENSIONS[mart]}
+    built = dims.build_dimensions(valid, MART_DIMENSIONS[mart])
+    published = {name: publisher.write(name, df) for name, df in built.items()}
     fact_name = MART_FACT[mart]
     published[fact_name] = publisher.write(fact_name, build_fact(mart, valid, published))
     publisher.commit()
@@ -159,7 +160,8 @@ def refresh_all(
     valid = valid_lines(staged)
 
     dim_publisher = Publisher(spark, f"{root}/dimensions")
-    shared = {name: dim_publisher.write(name, build(valid)) for name, build in DIMENSION_BUILDERS.items()}
+    built = dims.build_dimensions(valid, DIMENSION_BUILDERS)
+    shared = {name: dim_publisher.write(name, df) for name, df in built.items()}
     dim_publisher.write("quarantine", quarantined(staged, _date_rule()))
     dim_publisher.commit()
 
