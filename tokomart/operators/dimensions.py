@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokomart.functions import NO_COUPON, date_key, delivery_category, fill_missing
+from tokomart.session import checkpoint_root
 
 
 def first_seen_keys(lines: DataFrame, value: Column, name: str, key: str) -> DataFrame:
@@ -114,6 +115,7 @@ def build_dimensions(lines: DataFrame, names) -> dict[str, DataFrame]:
     dimension is then a filter of that small table.  This reads the lines
     once instead of once per dimension.
     """
+    checkpoint_root(lines.sparkSession)
     specs = _dimension_specs()
     names = list(names)
     entries = []

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tokomart.functions.text import null_missing
+from tokomart.session import checkpoint_root
 
 # Types of the numeric export columns; every other column stays text.
 NUMERIC_TYPES = {
@@ -74,6 +75,7 @@ def with_row_positions(df: DataFrame) -> DataFrame:
     (file, split start) order; it is broadcast back, so no global sort or
     single-task window touches the rows.
     """
+    checkpoint_root(df.sparkSession)
     tagged = df.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
