@@ -42,8 +42,14 @@ def type_lines(raw: DataFrame, keep_raw_date: bool = False) -> DataFrame:
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per ``line_no``; rows sharing a line number are identical copies."""
-    return raw.dropDuplicates(["line_no"])
+    """One row per ``line_no``.
+
+    Rows sharing a line number are identical copies, so dropping duplicate
+    rows is the same as keeping one row per line number, and it plans as a
+    hash aggregation (keeping the first row per line number would need a
+    sort-based one, since text values cannot live in a hash buffer).
+    """
+    return raw.distinct()
 
 
 def staged_lines(raw: DataFrame, keep_raw_date: bool = False) -> DataFrame:
