@@ -149,28 +149,36 @@ def exact_quantiles(
 
     The p-quantile of n sorted values is the value at 0-based position
     ``p * (n - 1)``, interpolated between the two neighbouring values (the
-    median of an even count is the mean of the two middle values).  Each
-    row's rank comes from :func:`ordered_prefix`, so no group is ever held
-    in one task's memory; only the at most ``2 * len(probs)`` rows per group
-    at the needed ranks are kept.  Null values are skipped.  Returns the
-    keys, ``n`` and one column per entry of ``probs``.
+    median of an even count is the mean of the two middle values).  Rows
+    are first counted per (group, value), a map-side aggregation; the
+    distinct values are then ranked by :func:`ordered_prefix` with their
+    counts as weights, so each value covers a range of positions and no
+    group is ever held in one task.  Only the values covering a needed
+    position (at most ``2 * len(probs)`` per group) are kept.  Null values
+    are skipped.  Returns the keys, ``n`` and one column per entry of
+    ``probs``.
     """
     keys = list(keys)
-    values = df.where(F.col(value).isNotNull()).select(*keys, value)
-    ranked = ordered_prefix(values, keys, [value], num_partitions=num_partitions)
-    counts = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    values = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+    ranked = ordered_prefix(values, keys, [value], ["_w"], num_partitions=num_partitions)
+    counts = values.groupBy(*keys).agg(F.sum("_w").alias("n"))
     with_n = join_small(ranked, counts, keys)
-    pos0 = F.col("seq") - 1
+    last = F.col("cum__w") - 1
+    first = F.col("cum__w") - F.col("_w")
+
+    def covers(pos):
+        return (first <= pos) & (pos <= last)
+
     needed = F.lit(False)
     for p in probs.values():
         h = (F.col("n") - 1).cast("double") * p
-        needed = needed | (pos0 == F.floor(h)) | (pos0 == F.ceil(h))
+        needed = needed | covers(F.floor(h)) | covers(F.ceil(h))
     picked = with_n.where(needed)
     aggs = []
     for name, p in probs.items():
         h = (F.col("n") - 1).cast("double") * p
-        lo = F.max(F.when(pos0 == F.floor(h), F.col(value)))
-        hi = F.max(F.when(pos0 == F.ceil(h), F.col(value)))
+        lo = F.max(F.when(covers(F.floor(h)), F.col(value)))
+        hi = F.max(F.when(covers(F.ceil(h)), F.col(value)))
         frac = F.first(h - F.floor(h))
         aggs.append((lo + (hi - lo) * frac).alias(name))
-    return picked.groupBy(*keys).agg(F.first("n").alias("n"), *aggs)
+    return picked.groupBy(*keys).agg(F.first("n").cast("bigint").alias("n"), *aggs)
