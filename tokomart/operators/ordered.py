@@ -90,6 +90,7 @@ def ordered_prefix(
     order: Sequence[str],
     sums: Sequence[str] = (),
     num_partitions: int | None = None,
+    checkpoint_input: bool = True,
 ) -> DataFrame:
     """Adds ``seq`` (1-based position in ``order`` within ``keys``) and ``cum_<col>``
     (inclusive running sum of ``col``, nulls as 0) for each column of ``sums``.
@@ -98,13 +99,17 @@ def ordered_prefix(
     ``seq``; sums of tied rows are the same either way only if the order is
     total.  The local pass is materialized with a reliable checkpoint so
     that the partition boundaries seen by the offsets and by the rows are
-    the same, and a lost executor does not force a different cut.
+    the same, and a lost executor does not force a different cut.  Range
+    partitioning reads its input twice (a sample, then the shuffle), so an
+    input that is expensive to compute is checkpointed first unless
+    ``checkpoint_input`` is off.
     """
     keys, order, sums = list(keys), list(order), list(sums)
     spark = df.sparkSession
     checkpoint_root(spark)
     n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
+    source = df.checkpoint(eager=True) if checkpoint_input else df
+    ranged = source.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
     ranged = ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys + order])
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     fields = list(ranged.schema.fields) + [T.StructField("_seq", T.LongType())]
@@ -159,8 +164,11 @@ def exact_quantiles(
     ``probs``.
     """
     keys = list(keys)
+    checkpoint_root(df.sparkSession)
     values = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
-    ranked = ordered_prefix(values, keys, [value], ["_w"], num_partitions=num_partitions)
+    # Read several times below (ranking, sampling, counts): materialize once.
+    values = values.checkpoint(eager=True)
+    ranked = ordered_prefix(values, keys, [value], ["_w"], num_partitions=num_partitions, checkpoint_input=False)
     counts = values.groupBy(*keys).agg(F.sum("_w").alias("n"))
     with_n = join_small(ranked, counts, keys)
     last = F.col("cum__w") - 1

@@ -16,6 +16,7 @@ from tokomart.operators.lookup import join_small
 from tokomart.operators.ordered import exact_quantiles
 from tokomart.operators.trend import trend_coefficients
 from tokomart.plans.current import read_current
+from tokomart.session import checkpoint_root
 from tokomart.plans.staging import STAGED_LINES_SQL
 
 
@@ -226,7 +227,10 @@ def amount_histogram_by_payment(spark: SparkSession, data_dir: str) -> DataFrame
 
 def anomalies(cur: DataFrame, threshold: float = 10.0, num_partitions: int | None = None) -> DataFrame:
     """Purchases whose robust z-score ``(amount - median) / MAD`` exceeds ``threshold`` in size."""
+    checkpoint_root(cur.sparkSession)
     rows = cur.where(F.col("total_amount").isNotNull()).select("transaction_id", "city", "total_amount")
+    # The rows feed two quantile passes and two joins: materialize them once.
+    rows = rows.checkpoint(eager=True)
     med = exact_quantiles(rows, ["city"], "total_amount", {"m": 0.5}, num_partitions).select("city", "m")
     dev = join_small(rows, med, ["city"]).withColumn("dev", F.abs(F.col("total_amount") - F.col("m")))
     mad = exact_quantiles(dev, ["city"], "dev", {"mad": 0.5}, num_partitions).select("city", "mad")
