@@ -96,11 +96,29 @@ def city_share_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_city_payment(cur: DataFrame) -> DataFrame:
-    rolled = cur.rollup("city", "payment_method").agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum("total_amount").alias("total_amount"), F.grouping_id().alias("_g")
+    """Totals per (city, payment method), per city, and overall.
+
+    One pass with ``rollup`` gives the two lower levels; the grand total is
+    summed from the (small, checkpointed) city level, so it also appears,
+    with zero purchases, when there are no purchases at all.
+    """
+    checkpoint_root(cur.sparkSession)
+    rolled = (
+        cur.rollup("city", "payment_method")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("total_amount").alias("total_amount"), F.grouping_id().alias("_g"))
+        .where(F.col("_g") < 3)
+        .checkpoint(eager=True)
+    )
+    level = F.when(F.col("_g") == 0, "city_payment").otherwise("city")
+    lower = rolled.select(level.alias("level"), "city", "payment_method", "purchases", "total_amount")
+    total = rolled.where(F.col("_g") == 1).agg(
+        F.lit("total").alias("level"),
+        F.lit(None).cast("string").alias("city"),
+        F.lit(None).cast("string").alias("payment_method"),
+        F.coalesce(F.sum("purchases"), F.lit(0)).cast("bigint").alias("purchases"),
+        F.sum("total_amount").alias("total_amount"),
     )
-    level = F.when(F.col("_g") == 0, "city_payment").when(F.col("_g") == 1, "city").otherwise("total")
-    return rolled.select(level.alias("level"), "city", "payment_method", "purchases", "total_amount")
+    return lower.unionByName(total)
 
 
 def sales_rollup_city_payment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -259,7 +259,7 @@ def archive(spark: SparkSession, staged: DataFrame, archive_root: str) -> DataFr
         .partitionBy("year", "month")
         .parquet(archive_root)
     )
-    stored = spark.read.parquet(archive_root)
+    stored = spark.read.schema(valid.schema).parquet(archive_root)
     summary = stored.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("total_amount")
     )
