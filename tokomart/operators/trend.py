@@ -59,7 +59,3 @@ def with_trend(monthly: DataFrame, y: str, month_idx: str, by: Sequence[str] = (
     )
     return out.drop("_s", "_my", "_mi")
 
-
-def predict_at(slope_year: str, intercept: str, month_idx_value) -> F.Column:
-    """Value of the line at a month index (``x = idx / 12``)."""
-    return F.col(intercept) + F.col(slope_year) * (F.lit(month_idx_value).cast("double") / 12.0)

@@ -25,6 +25,7 @@ from tokomart.operators import dimensions as dims
 from tokomart.operators.lines import staged_lines, valid_lines
 from tokomart.operators.lookup import attach_key
 from tokomart.functions import date_key
+from tokomart.plans.marts import SALES_MART_SQL
 from tokomart.plans.runlog import append_run, job_mark, read_log, seed_log
 from tokomart.schema import FACT_SALES_COLUMNS
 from tokomart.session import run_folder
@@ -122,21 +123,6 @@ def published_sales_mart(spark: SparkSession, mart_root: str) -> dict[str, DataF
 
 
 
-def _incremental_sql() -> str:
-    from tokomart.plans.marts import SALES_MART_SQL
-
-    body = SALES_MART_SQL.replace("FROM f LEFT JOIN d_city", "FROM f LEFT JOIN d_city")
-    pending = (
-        "(SELECT MAX(committed_through) FROM load_log WHERE job = 'sales_mart' AND status = 'succeeded')"
-    )
-    head, tail = body.rsplit("FROM f LEFT JOIN d_city ON f.city IS NOT DISTINCT FROM d_city.city", 1)
-    return (
-        head
-        + "FROM f LEFT JOIN d_city ON f.city IS NOT DISTINCT FROM d_city.city\n"
-        + f"WHERE {pending} IS NULL OR f.export_date > {pending}"
-        + tail
-    )
-
-
 # DuckDB statement: the facts of the export files after the sales mart's mark.
-SALES_MART_INCREMENTAL_SQL = _incremental_sql()
+_MARK_SQL = "(SELECT MAX(committed_through) FROM load_log WHERE job = 'sales_mart' AND status = 'succeeded')"
+SALES_MART_INCREMENTAL_SQL = SALES_MART_SQL.rstrip() + f"\nWHERE {_MARK_SQL} IS NULL OR f.export_date > {_MARK_SQL}\n"

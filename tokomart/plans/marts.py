@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tokomart.functions import date_key, delivery_category
 from tokomart.operators import dimensions as dims
-from tokomart.operators.lines import valid_lines
+from tokomart.operators.lines import type_lines, valid_lines
 from tokomart.operators.lookup import attach_key
 from tokomart.plans.runlog import append_run, read_log, seed_log
 from tokomart.plans.staging import STAGED_LINES_SQL, quarantined, write_staged
@@ -120,8 +120,6 @@ def shipping_mart(spark: SparkSession, data_dir: str, root: str | None = None) -
 
 def _single_dimension(builder):
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        from tokomart.operators.lines import type_lines
-
         return builder(valid_lines(type_lines(read_export(spark, data_dir))))
 
     query.__doc__ = f"{builder.__name__} over the valid export lines."

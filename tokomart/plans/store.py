@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokomart.functions import parse_date_strict
 
 from tokomart.operators.lines import staged_lines, type_lines
-from tokomart.plans.staging import STAGED_LINES_SQL
+from tokomart.plans.staging import STAGED_LINES_SQL, quarantined
 from tokomart.operators.versions import latest_versions
 from tokomart.schema import RECORD_COLUMNS, STAGED_COLUMNS
 from tokomart.session import run_folder
@@ -81,8 +81,6 @@ def conform_records(lines: DataFrame) -> DataFrame:
 
 def refresh_records(spark: SparkSession, staged: DataFrame, store_root: str) -> DataFrame:
     """Replaces the store with all loadable lines; unloadable lines go to quarantine."""
-    from tokomart.plans.staging import quarantined
-
     publisher = Publisher(spark, store_root)
     publisher.write("quarantine", quarantined(staged, load_rules()))
     records = publisher.write("purchase_records", record_rows(loadable(staged)))
