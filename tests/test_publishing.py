@@ -73,3 +73,23 @@ def test_daily_refresh_counts(spark, small_dir, scratch):
     }
     jobs = read_log(spark, f"{scratch}/load_log").groupBy("job").count().collect()
     assert {r[0] for r in jobs} >= {"sales_mart", "payment_mart", "shipping_mart", "records_refresh"}
+
+
+@pytest.mark.parametrize("mart", ["sales_mart", "payment_mart", "shipping_mart"])
+def test_star_checks_pass_on_a_correct_build(spark, data_root, scratch, mart):
+    from tokomart.plans.checks import STAR_LOOKUPS, reconcile_mart
+
+    rows = reconcile_mart(spark, f"{data_root}/odd", mart, root=scratch).collect()
+    lookups, has_measures = STAR_LOOKUPS[mart]
+    assert len(rows) == 1 + len(lookups) + (2 if has_measures else 0)
+    assert all(r["ok"] for r in rows)
+
+
+def test_star_checks_catch_a_broken_key(spark, small_dir, scratch):
+    from tokomart.plans.checks import star_checks
+
+    staged = write_staged(spark, read_export(spark, small_dir), f"{scratch}/stage")
+    tables = marts.publish_mart(spark, "sales_mart", staged, f"{scratch}/m")
+    broken = dict(tables, dim_city=tables["dim_city"].unionByName(tables["dim_city"].limit(1)))
+    checks = {r["check"]: r["ok"] for r in star_checks(valid_lines(staged), broken).collect()}
+    assert checks["fact_rows"] and not checks["city_keys"]

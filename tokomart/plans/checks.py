@@ -76,36 +76,82 @@ def _check(name: str, expected: Column, actual: Column, relative: float = 0.0) -
     return F.struct(F.lit(name).alias("check"), exp.alias("expected"), act.alias("actual"), ok.alias("ok"))
 
 
-def star_checks(valid: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Checks a published sales star against the valid lines it was built from.
-
-    Each expected and actual figure is a scalar subquery over its table, so
-    the five checks are one small plan without joins between aggregates.
+# Per mart: (check name, dimension, key column) for every key lookup of its
+# fact, and whether the fact carries the amount and the customer.
+STAR_LOOKUPS = {
+    "sales_mart": ([("city_keys", "dim_city", "city_id"), ("date_keys", "dim_date", "date_id")], True),
+    "payment_mart": (
+        [
+            ("payment_method_keys", "dim_payment_method", "payment_method_id"),
+            ("coupon_keys", "dim_coupon", "coupon_id"),
+            ("date_keys", "dim_date", "date_id"),
+        ],
+        True,
+    ),
+    "shipping_mart": (
+        [
+            ("city_keys", "dim_city", "city_id"),
+            ("shipping_method_keys", "dim_shipping_method", "shipping_method_id"),
+            ("delivery_category_keys", "dim_delivery_category", "delivery_category_id"),
+            ("date_keys", "dim_date", "date_id"),
+        ],
+        False,
+    ),
+}
+FACTS = {"sales_mart": "fact_sales", "payment_mart": "fact_payment", "shipping_mart": "fact_shipping"}
+
+
+def star_checks(valid: DataFrame, tables: dict[str, DataFrame], mart: str = "sales_mart") -> DataFrame:
+    """Checks a published star against the valid lines it was built from.
+
+    Rows must match lines, amounts must add up, and every fact key must
+    find exactly one row of its dimension.  Each expected and actual figure
+    is a scalar subquery over its table, so the checks are one small plan
+    without joins between aggregates.
     """
-    fact, dim_city, dim_date = tables["fact_sales"], tables["dim_city"], tables["dim_date"]
-    city_keys = dim_city.groupBy("city_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
-    date_keys = dim_date.groupBy("date_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
+    lookups, has_measures = STAR_LOOKUPS[mart]
+    fact = tables[FACTS[mart]]
     lines = valid.agg(F.count(F.lit(1))).scalar()
-    checks = F.array(
-        _check("fact_rows", lines, fact.agg(F.count(F.lit(1))).scalar()),
-        _check("fact_amount", valid.agg(F.sum("total_amount")).scalar(), fact.agg(F.sum("total_amount")).scalar(), 1e-9),
-        _check("city_keys", lines, fact.join(city_keys, "city_id", "left_semi").agg(F.count(F.lit(1))).scalar()),
-        _check("date_keys", lines, fact.join(date_keys, "date_id", "left_semi").agg(F.count(F.lit(1))).scalar()),
-        _check(
-            "customers",
-            valid.agg(F.count_distinct("customer_id")).scalar(),
-            tables["dim_customer"].agg(F.count("customer_id")).scalar(),
-        ),
-    )
-    return fact.sparkSession.range(1).select(F.inline(checks))
+    checks = [_check("fact_rows", lines, fact.agg(F.count(F.lit(1))).scalar())]
+    if has_measures:
+        checks.append(
+            _check("fact_amount", valid.agg(F.sum("total_amount")).scalar(), fact.agg(F.sum("total_amount")).scalar(), 1e-9)
+        )
+    for name, dim, key in lookups:
+        unique = tables[dim].groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 1)
+        checks.append(_check(name, lines, fact.join(unique, key, "left_semi").agg(F.count(F.lit(1))).scalar()))
+    if has_measures:
+        checks.append(
+            _check(
+                "customers",
+                valid.agg(F.count_distinct("customer_id")).scalar(),
+                tables["dim_customer"].agg(F.count("customer_id")).scalar(),
+            )
+        )
+    return fact.sparkSession.range(1).select(F.inline(F.array(*checks)))
+
+
+def reconcile_mart(spark: SparkSession, data_dir: str, mart: str, root: str | None = None) -> DataFrame:
+    """Builds one star from the export and checks it against the valid lines."""
+    root = root or run_folder(spark, f"{mart}_reconciliation")
+    staged = write_staged(spark, read_export(spark, data_dir), f"{root}/stage")
+    tables = publish_mart(spark, mart, staged, f"{root}/{mart}")
+    return star_checks(valid_lines(staged), tables, mart)
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Builds the sales star and checks rows, amounts and key lookups against the export."""
-    root = root or run_folder(spark, "mart_reconciliation")
-    staged = write_staged(spark, read_export(spark, data_dir), f"{root}/stage")
-    tables = publish_mart(spark, "sales_mart", staged, f"{root}/sales_mart")
-    return star_checks(valid_lines(staged), tables)
+    return reconcile_mart(spark, data_dir, "sales_mart", root)
+
+
+def payment_mart_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Builds the payment star and checks rows, amounts and key lookups against the export."""
+    return reconcile_mart(spark, data_dir, "payment_mart", root)
+
+
+def shipping_mart_reconciliation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Builds the shipping star and checks rows and key lookups against the export."""
+    return reconcile_mart(spark, data_dir, "shipping_mart", root)
 
 
 def category_counts(staged: DataFrame) -> DataFrame:
