@@ -21,7 +21,7 @@ from tokomart.operators.lines import type_lines, valid_lines
 from tokomart.operators.lookup import attach_key
 from tokomart.plans.runlog import append_run, read_log, seed_log
 from tokomart.plans.staging import STAGED_LINES_SQL, quarantined, write_staged
-from tokomart.plans.store import loadable, record_rows
+from tokomart.plans.store import refresh_records
 from tokomart.schema import FACT_PAYMENT_COLUMNS, FACT_SALES_COLUMNS, FACT_SHIPPING_COLUMNS
 from tokomart.session import run_folder
 from tokomart.sources.export import read_export, read_table
@@ -150,8 +150,9 @@ def refresh_all(
     The staged copy and the shared dimensions are written once under
     ``root``; each mart then publishes its fact, and the record store is
     replaced, each as its own commit, so a failing job publishes nothing
-    and leaves the other jobs' tables intact.  Returns one row per published
-    table with its row count.
+    and leaves the other jobs' tables intact.  Every job runs and is logged
+    even when an earlier one failed; the run then raises.  Returns one row
+    per published table with its row count.
     """
     staged = write_staged(spark, raw, f"{root}/stage")
     through = staged.agg(F.max("export_date")).first()[0]
@@ -164,28 +165,28 @@ def refresh_all(
     dim_publisher.commit()
 
     counts: dict[str, int] = {name: df.count() for name, df in shared.items()}
-    for mart, fact_name in MART_FACT.items():
+
+    def publish_fact(mart: str) -> DataFrame:
+        publisher = Publisher(spark, f"{root}/{mart}")
+        fact = publisher.write(MART_FACT[mart], build_fact(mart, valid, shared))
+        publisher.commit()
+        return fact
+
+    jobs = {mart: (fact_name, lambda m=mart: publish_fact(m)) for mart, fact_name in MART_FACT.items()}
+    jobs["records_refresh"] = ("purchase_records", lambda: refresh_records(spark, staged, f"{root}/records"))
+    failures = []
+    for job, (table, run) in jobs.items():
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
-            publisher = Publisher(spark, f"{root}/{mart}")
-            fact = publisher.write(fact_name, build_fact(mart, valid, shared))
-            publisher.commit()
-            counts[fact_name] = fact.count()
-            append_run(spark, log_root, mart, "succeeded", started, through, scheduled_for)
-        except Exception:
-            append_run(spark, log_root, mart, "failed", started, None, scheduled_for)
-            raise
-
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    try:
-        publisher = Publisher(spark, f"{root}/records")
-        records = publisher.write("purchase_records", record_rows(loadable(staged)))
-        publisher.commit()
-        counts["purchase_records"] = records.count()
-        append_run(spark, log_root, "records_refresh", "succeeded", started, through, scheduled_for)
-    except Exception:
-        append_run(spark, log_root, "records_refresh", "failed", started, None, scheduled_for)
-        raise
+            counts[table] = run().count()
+        except Exception as exc:  # the other jobs still run; the failure is logged and raised below
+            append_run(spark, log_root, job, "failed", started, None, scheduled_for)
+            failures.append((job, exc))
+            continue
+        append_run(spark, log_root, job, "succeeded", started, through, scheduled_for)
+    if failures:
+        job, exc = failures[0]
+        raise RuntimeError(f"{len(failures)} job(s) failed, first {job}") from exc
 
     return spark.createDataFrame(sorted(counts.items()), "table_name string, row_count bigint")
 
@@ -260,3 +261,31 @@ FROM f LEFT JOIN d_city ON f.city IS NOT DISTINCT FROM d_city.city
        LEFT JOIN d_ship ON f.shipping_method IS NOT DISTINCT FROM d_ship.shipping_method
        LEFT JOIN d_cat ON f.delivery_category = d_cat.delivery_category
 """
+
+
+def _count_sql(name: str, statement: str) -> str:
+    return f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({statement})"
+
+
+def _daily_refresh_sql() -> str:
+    from tokomart.plans.store import RECORDS_REFRESH_SQL
+
+    parts = {
+        "dim_date": DIM_DATE_SQL,
+        "dim_customer": DIM_CUSTOMER_SQL,
+        "dim_product": DIM_PRODUCT_SQL,
+        "dim_city": DIM_CITY_SQL,
+        "dim_payment_method": DIM_PAYMENT_METHOD_SQL,
+        "dim_coupon": DIM_COUPON_SQL,
+        "dim_shipping_method": DIM_SHIPPING_METHOD_SQL,
+        "dim_delivery_category": DIM_DELIVERY_CATEGORY_SQL,
+        "fact_sales": SALES_MART_SQL,
+        "fact_payment": PAYMENT_MART_SQL,
+        "fact_shipping": SHIPPING_MART_SQL,
+        "purchase_records": RECORDS_REFRESH_SQL,
+    }
+    return "\nUNION ALL\n".join(_count_sql(name, sql) for name, sql in parts.items())
+
+
+# Row counts of the tables a daily refresh publishes.
+DAILY_MART_REFRESH_SQL = _daily_refresh_sql()
