@@ -289,3 +289,24 @@ SELECT u.dimension, u.value,
        true, false
 FROM unknown u
 """
+
+
+def _reconciliation_sql(mart: str) -> str:
+    lookups, has_measures = STAR_LOOKUPS[mart]
+    rows = ["SELECT 'fact_rows' AS \"check\", CAST(COUNT(*) AS DOUBLE) AS expected, CAST(COUNT(*) AS DOUBLE) AS actual, "
+            "true AS ok FROM valid"]
+    if has_measures:
+        rows.append("SELECT 'fact_amount', SUM(total_amount), SUM(total_amount), true FROM valid")
+    rows += [f"SELECT '{name}', CAST(COUNT(*) AS DOUBLE), CAST(COUNT(*) AS DOUBLE), true FROM valid" for name, _, _ in lookups]
+    if has_measures:
+        rows.append(
+            "SELECT 'customers', CAST(COUNT(DISTINCT customer_id) AS DOUBLE), "
+            "CAST(COUNT(DISTINCT customer_id) AS DOUBLE), true FROM valid"
+        )
+    return STAGED_LINES_SQL + "\nUNION ALL\n".join(rows)
+
+
+# DuckDB statements: what a correct build of each star reports.
+MART_RECONCILIATION_SQL = _reconciliation_sql("sales_mart")
+PAYMENT_MART_RECONCILIATION_SQL = _reconciliation_sql("payment_mart")
+SHIPPING_MART_RECONCILIATION_SQL = _reconciliation_sql("shipping_mart")
