@@ -128,3 +128,17 @@ def test_approximations_within_promise(spark, small_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == r[name]]
             assert ranks and min(abs(rank - target) for rank in ranks) <= max(1, 0.01 * n)
+
+
+def test_ordered_prefix_keeps_large_ids_and_null_keys(spark):
+    big = 2**62 + 1  # beyond float64 precision
+    rows = [(big, None, 1, 1.0), (big + 2, None, 2, 2.0), (big, 5, 3, 3.0), (big + 2, 5, 4, None), (None, 5, 5, 1.0)]
+    df = spark.createDataFrame(rows, "id long, k long, t long, x double")
+    got = sorted(map(tuple, ordered_prefix(df, ["k"], ["t"], ["x"], num_partitions=3).collect()), key=lambda r: r[2])
+    assert got == [
+        (big, None, 1, 1.0, 1, 1.0),
+        (big + 2, None, 2, 2.0, 2, 3.0),
+        (big, 5, 3, 3.0, 1, 3.0),
+        (big + 2, 5, 4, None, 2, 3.0),
+        (None, 5, 5, 1.0, 3, 4.0),
+    ]

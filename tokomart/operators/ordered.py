@@ -78,6 +78,28 @@ def _local_prefix(keys: list[str], sums: list[str]):
     return run
 
 
+_INTEGRAL = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+
+
+def _encode_nullable_ints(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Splits each nullable integer column into a non-null value and a null flag.
+
+    pandas holds an integer column with nulls as float64, which cannot hold
+    every 64-bit id exactly; the encoded columns cross into pandas exactly.
+    """
+    flags = {}
+    cols = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, _INTEGRAL) and field.nullable:
+            flag = f"_null_{field.name}"
+            cols.append(F.coalesce(F.col(field.name), F.lit(0).cast(field.dataType)).alias(field.name))
+            cols.append(F.col(field.name).isNull().alias(flag))
+            flags[field.name] = flag
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols), flags
+
+
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return num_partitions
@@ -112,9 +134,20 @@ def ordered_prefix(
     ranged = source.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
     ranged = ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys + order])
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
-    fields = list(ranged.schema.fields) + [T.StructField("_seq", T.LongType())]
+    encoded, flags = _encode_nullable_ints(ranged)
+    compare = keys + [flags[k] for k in keys if k in flags]
+    fields = list(encoded.schema.fields) + [T.StructField("_seq", T.LongType())]
     fields += [T.StructField(f"_cum_{s}", T.DoubleType()) for s in sums]
-    local = ranged.mapInPandas(_local_prefix(keys, sums), T.StructType(fields)).checkpoint(eager=True)
+    scanned = encoded.mapInPandas(_local_prefix(compare, sums), T.StructType(fields))
+    decoded = scanned.select(
+        *[
+            F.when(F.col(flags[c]), F.lit(None)).otherwise(F.col(c)).alias(c) if c in flags else F.col(c)
+            for c in ranged.columns
+        ],
+        "_seq",
+        *[f"_cum_{s}" for s in sums],
+    )
+    local = decoded.checkpoint(eager=True)
 
     last = local.groupBy("_pid", *keys).agg(
         F.max("_seq").alias("_n"), *[F.max_by(f"_cum_{s}", "_seq").alias(f"_s_{s}") for s in sums]

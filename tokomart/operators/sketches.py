@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tokomart.session import checkpoint_root
+
 
 def _prune(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:
@@ -53,7 +55,9 @@ def misra_gries(df: DataFrame, column: str, k: int) -> DataFrame:
         [T.StructField("value", T.LongType()), T.StructField("count", T.LongType()), T.StructField("rows", T.LongType())]
     )
     parts = df.select(column).mapInPandas(_partition_summary(column, k), schema)
-    merged = parts.groupBy("value").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
+    checkpoint_root(df.sparkSession)
+    # At most k counters per task: small, and read three times below.
+    merged = parts.groupBy("value").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")).checkpoint(eager=True)
     total = merged.agg(F.sum("rows")).scalar()
     counters = merged.where(F.col("value").isNotNull())
     top = counters.orderBy(F.desc("count")).limit(k + 1)
