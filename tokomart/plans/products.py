@@ -102,3 +102,20 @@ SELECT two.a AS antecedent, two.b AS consequent, two.c / n.n AS support, two.c /
 FROM two, n, one oa, one ob WHERE oa.p = two.a AND ob.p = two.b
 """
 
+
+# Sets grow one product at a time, in ascending order, from sets that are
+# already frequent: a superset of an infrequent set cannot be frequent.
+FREQUENT_PRODUCT_SETS_SQL = STAGED_LINES_SQL.replace("WITH lines AS", "WITH RECURSIVE lines AS", 1) + """
+, b AS (SELECT customer_id, transaction_date, list_sort(list_distinct(list(product_id))) AS items FROM cur
+        WHERE customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL)
+, need AS (SELECT CAST(ceil(0.01 * COUNT(*)) AS BIGINT) AS m FROM b)
+, singles AS (SELECT p FROM (SELECT unnest(items) AS p FROM b) GROUP BY p)
+, sets(products) AS (
+    SELECT [p] FROM singles
+    UNION ALL
+    SELECT list_append(s.products, x.p) FROM sets s JOIN singles x ON x.p > s.products[-1]
+    WHERE (SELECT COUNT(*) FROM b WHERE list_has_all(b.items, s.products)) >= (SELECT m FROM need)
+)
+, counted AS (SELECT products, (SELECT COUNT(*) FROM b WHERE list_has_all(b.items, sets.products)) AS baskets FROM sets)
+SELECT products, CAST(len(products) AS INTEGER) AS size, baskets FROM counted WHERE baskets >= (SELECT m FROM need)
+"""
