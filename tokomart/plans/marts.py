@@ -118,24 +118,50 @@ def shipping_mart(spark: SparkSession, data_dir: str, root: str | None = None) -
     return _mart_query(spark, data_dir, "shipping_mart", root)
 
 
-def _single_dimension(builder):
-    def query(spark: SparkSession, data_dir: str) -> DataFrame:
-        return builder(valid_lines(type_lines(read_export(spark, data_dir))))
-
-    query.__doc__ = f"{builder.__name__} over the valid export lines."
-    return query
-
-
-# Single dimensions over the raw export.  Repeated copies of a line cannot
-# change a distinct value or a first line, so no de-duplication is needed.
-dim_date = _single_dimension(dims.dim_date)
-dim_customer = _single_dimension(dims.dim_customer)
-dim_product = _single_dimension(dims.dim_product)
-dim_city = _single_dimension(dims.dim_city)
-dim_payment_method = _single_dimension(dims.dim_payment_method)
-dim_coupon = _single_dimension(dims.dim_coupon)
-dim_shipping_method = _single_dimension(dims.dim_shipping_method)
-dim_delivery_category = _single_dimension(dims.dim_delivery_category)
+def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Repeated copies of a line cannot change a distinct value or a first
+    # line, so the single dimensions skip the de-duplication shuffle.
+    return valid_lines(type_lines(read_export(spark, data_dir)))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchase dates of the valid export lines, with their key and parts."""
+    return dims.dim_date(_valid(spark, data_dir))
+
+
+def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of the valid export lines (null included)."""
+    return dims.dim_customer(_valid(spark, data_dir))
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products of the valid export lines (null included)."""
+    return dims.dim_product(_valid(spark, data_dir))
+
+
+def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities, verbatim, with first-appearance keys."""
+    return dims.dim_city(_valid(spark, data_dir))
+
+
+def dim_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment methods, verbatim, with first-appearance keys."""
+    return dims.dim_payment_method(_valid(spark, data_dir))
+
+
+def dim_coupon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupon codes (no coupon as ``NO_COUPON``) with first-appearance keys."""
+    return dims.dim_coupon(_valid(spark, data_dir))
+
+
+def dim_shipping_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carriers, verbatim, with first-appearance keys."""
+    return dims.dim_shipping_method(_valid(spark, data_dir))
+
+
+def dim_delivery_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery speed categories with first-appearance keys."""
+    return dims.dim_delivery_category(_valid(spark, data_dir))
 
 
 def refresh_all(
