@@ -83,9 +83,21 @@ def preview(staged: DataFrame, n: int = 5) -> DataFrame:
     return staged.orderBy("export_date", "line_no").limit(n)
 
 
+def first_lines(raw: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` export lines, typed, without de-duplicating the whole export.
+
+    The first ``n`` distinct line keys come from a two-column distinct and a
+    top-k; only the rows with those keys (at most ``n`` lines and their
+    copies) are then typed and de-duplicated.
+    """
+    keys = raw.select("export_date", "line_no").distinct().orderBy("export_date", "line_no").limit(n)
+    chosen = raw.join(F.broadcast(keys), ["export_date", "line_no"], "left_semi")
+    return preview(staged_lines(chosen.select(*raw.columns)), n)
+
+
 def purchases_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five typed export lines."""
-    return preview(staged_lines(read_export(spark, data_dir)))
+    return first_lines(read_export(spark, data_dir))
 
 
 def quality_profile(lines: DataFrame) -> DataFrame:
