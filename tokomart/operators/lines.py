@@ -7,6 +7,8 @@ once.  *Export order* is ``export_date``, then ``line_no``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +31,14 @@ def type_lines(raw: DataFrame, keep_raw_date: bool = False) -> DataFrame:
     ``raw_date``.
     """
     cols = []
-    for name in STAGED_COLUMNS:
+    for name in [c for c in STAGED_COLUMNS if c in raw.columns]:
         if name in TEXT_COLUMNS:
             cols.append(null_missing(name).alias(name))
         elif name == "transaction_date":
             cols.append(strict_date(name).alias(name))
         else:
             cols.append(F.col(name))
-    if keep_raw_date:
+    if keep_raw_date and "transaction_date" in raw.columns:
         cols.append(F.col("transaction_date").alias("raw_date"))
     return raw.select(*cols)
 
@@ -52,8 +54,16 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def staged_lines(raw: DataFrame, keep_raw_date: bool = False) -> DataFrame:
-    """One typed row per export line (the staged export)."""
+def staged_lines(raw: DataFrame, keep_raw_date: bool = False, columns: Sequence[str] | None = None) -> DataFrame:
+    """One typed row per export line (the staged export).
+
+    With ``columns``, only those columns (and ``line_no``) are kept before
+    the de-duplication, so its shuffle carries only what the caller uses;
+    copies of a line are identical, so the projection is still one row per
+    line.
+    """
+    if columns is not None:
+        raw = raw.select(*[c for c in STAGED_COLUMNS if c in set(columns) | {"line_no"}])
     return type_lines(distinct_lines(raw), keep_raw_date)
 
 

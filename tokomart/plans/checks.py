@@ -164,7 +164,8 @@ def category_counts(staged: DataFrame) -> DataFrame:
 
 def delivery_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid export lines per delivery speed category."""
-    return category_counts(staged_lines(read_export(spark, data_dir)))
+    cols = ["transaction_date", "delivery_time"]
+    return category_counts(staged_lines(read_export(spark, data_dir), columns=cols))
 
 
 def dimension_values(valid: DataFrame) -> DataFrame:
@@ -201,9 +202,14 @@ def unknown_values(valid: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+DIMENSION_VALUE_COLUMNS = (
+    "transaction_date", "export_date", "city", "payment_method", "shipping_method", "coupon_code", "delivery_time"
+)
+
+
 def unknown_dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension values of the export that the key registry lacks."""
-    valid = valid_lines(staged_lines(read_export(spark, data_dir)))
+    valid = valid_lines(staged_lines(read_export(spark, data_dir), columns=DIMENSION_VALUE_COLUMNS))
     return unknown_values(valid, read_table(spark, data_dir, "dimension_keys"))
 
 
@@ -231,7 +237,7 @@ def stable_keys(valid: DataFrame, registry: DataFrame) -> DataFrame:
 
 def stable_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key registry extended with keys for new dimension values."""
-    valid = valid_lines(staged_lines(read_export(spark, data_dir)))
+    valid = valid_lines(staged_lines(read_export(spark, data_dir), columns=DIMENSION_VALUE_COLUMNS))
     return stable_keys(valid, read_table(spark, data_dir, "dimension_keys"))
 
 

@@ -71,7 +71,9 @@ def quarantined(staged_with_raw: DataFrame, rules: list[tuple[str, Column]] | No
 
 def purchases_quarantine(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Lines that fail validation, one row per reason, written to their own table."""
-    lines = staged_lines(read_export(spark, data_dir), keep_raw_date=True)
+    needed = ["line_no", "export_date", "transaction_id", "transaction_date", "customer_id", "total_amount",
+              "product_id", "sales_factor"]
+    lines = staged_lines(read_export(spark, data_dir), keep_raw_date=True, columns=needed)
     publisher = Publisher(spark, out_root or run_folder(spark, "quarantine"))
     result = publisher.write("quarantine", quarantined(lines))
     publisher.commit()
@@ -137,6 +139,9 @@ def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_profile(distinct_lines(read_export(spark, data_dir)))
 
 
+LATENESS_COLUMNS = ("export_date", "line_no", "transaction_date")
+
+
 def lateness(staged: DataFrame) -> DataFrame:
     """Per export file: lines, lines for purchases over a day old, and how late."""
     late_days = F.date_diff(F.col("export_date"), F.col("transaction_date"))
@@ -151,7 +156,7 @@ def lateness(staged: DataFrame) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late data per export file."""
-    return lateness(staged_lines(read_export(spark, data_dir)))
+    return lateness(staged_lines(read_export(spark, data_dir), columns=LATENESS_COLUMNS))
 
 
 def redeliveries(raw: DataFrame) -> DataFrame:
@@ -233,7 +238,7 @@ def text_variants(staged: DataFrame, columns=VARIANT_COLUMNS) -> DataFrame:
 
 def text_variant_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spelling variants of categorical text that merge once trimmed and case-folded."""
-    return text_variants(staged_lines(read_export(spark, data_dir)))
+    return text_variants(staged_lines(read_export(spark, data_dir), columns=VARIANT_COLUMNS))
 
 
 def committed_marks(load_log: DataFrame) -> DataFrame:
@@ -252,7 +257,8 @@ def pending(load_log: DataFrame, staged: DataFrame) -> DataFrame:
 
 def pending_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files not yet committed, per scheduled job."""
-    return pending(read_table(spark, data_dir, "load_log"), staged_lines(read_export(spark, data_dir)))
+    staged = staged_lines(read_export(spark, data_dir), columns=LATENESS_COLUMNS)
+    return pending(read_table(spark, data_dir, "load_log"), staged)
 
 
 def archive(spark: SparkSession, staged: DataFrame, archive_root: str) -> DataFrame:
