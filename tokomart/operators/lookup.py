@@ -4,10 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension (in rows) that is shipped to every task; larger ones are
-# joined by shuffling both sides on the value.
+# Largest table shipped to every task, in rows and in estimated bytes;
+# larger ones are joined by shuffling both sides.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows and an estimate of the bytes of ``df`` (text by its length, 8 bytes per other value)."""
+    width = F.lit(0)
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8
+        else:
+            width = width + 8
+    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
+    return int(row[0]), int(row[1])
+
+
+def fits_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT, byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    rows, size = table_size(df)
+    return rows <= row_limit and size <= byte_limit
 
 
 def attach_key(
@@ -16,20 +35,18 @@ def attach_key(
     value: Column,
     dim_value: str,
     key: str,
-    dim_rows: int | None = None,
     broadcast_row_limit: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Adds ``dim[key]`` to ``facts`` by null-safe equality of ``value`` and ``dim[dim_value]``.
 
     Null matches null, so a missing value finds its own dimension row and
     no fact row is lost; a value without a dimension row keeps a null key.
-    The dimension is broadcast only when its row count (``dim_rows``, or a
-    count of ``dim``, which is cheap for a published table) is within
-    ``broadcast_row_limit``.
+    The dimension is broadcast only when its measured size (rows and
+    estimated bytes, one small aggregate over a published table) is within
+    the limits.
     """
-    rows = dim.count() if dim_rows is None else dim_rows
     lookup = dim.select(F.col(dim_value).alias("_lookup_value"), F.col(key).alias(key))
-    if rows <= broadcast_row_limit:
+    if fits_broadcast(lookup, broadcast_row_limit):
         lookup = F.broadcast(lookup)
     tagged = facts.withColumn("_fact_value", value)
     joined = tagged.join(lookup, tagged["_fact_value"].eqNullSafe(lookup["_lookup_value"]), "left")
@@ -45,13 +62,13 @@ def join_small(
 ) -> DataFrame:
     """Joins a per-group table to row-level data on ``keys``, null matching null.
 
-    The per-group side is broadcast when its row count is within the limit,
+    The per-group side is broadcast when its measured size is within the limits,
     so a group holding a large share of the rows never meets in one task;
     beyond the limit both sides are shuffled and adaptive execution splits
     skewed partitions.  ``small``'s key columns are dropped from the result.
     """
     renamed = small.withColumnsRenamed({k: f"_small_{k}" for k in keys})
-    if small.count() <= broadcast_row_limit:
+    if fits_broadcast(small, broadcast_row_limit):
         renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
