@@ -102,22 +102,27 @@ def purchases_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_lines(read_export(spark, data_dir))
 
 
-def quality_profile(lines: DataFrame) -> DataFrame:
+def quality_profile(raw: DataFrame) -> DataFrame:
     """Missing and invalid values per export file and source column.
 
-    ``lines`` are distinct raw lines.  One aggregation per export date
-    computes every count; the counts are then unpivoted to one row per
-    column, so the input is read once.
+    Each row is first reduced to its export date, line number and one flag
+    per check; copies of a line have the same flags, so de-duplicating
+    these narrow rows counts every line once without shuffling its text.
+    One aggregation per export date then computes every count, which is
+    unpivoted to one row per column.
     """
-    aggs = [F.count(F.lit(1)).alias("lines")]
+    flags = []
     for name in SOURCE_COLUMNS:
         if name in TEXT_COLUMNS or name == "transaction_date":
-            missing = is_missing_text(name)
+            flags.append(is_missing_text(name).alias(f"m_{name}"))
         else:
-            missing = F.col(name).isNull()
-        aggs.append(F.count_if(missing).alias(f"m_{name}"))
+            flags.append(F.col(name).isNull().alias(f"m_{name}"))
     date_text = F.col("transaction_date")
-    aggs.append(F.count_if(~is_missing_text(date_text) & strict_date(date_text).isNull()).alias("bad_dates"))
+    flags.append((~is_missing_text(date_text) & strict_date(date_text).isNull()).alias("bad_date"))
+    lines = raw.select("export_date", "line_no", *flags).distinct()
+    aggs = [F.count(F.lit(1)).alias("lines")]
+    aggs += [F.count_if(f"m_{name}").alias(f"m_{name}") for name in SOURCE_COLUMNS]
+    aggs.append(F.count_if("bad_date").alias("bad_dates"))
     per_file = lines.groupBy("export_date").agg(*aggs)
     rows = F.array(
         *[
@@ -136,7 +141,7 @@ def quality_profile(lines: DataFrame) -> DataFrame:
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and invalid values per source column and export file."""
-    return quality_profile(distinct_lines(read_export(spark, data_dir)))
+    return quality_profile(read_export(spark, data_dir))
 
 
 LATENESS_COLUMNS = ("export_date", "line_no", "transaction_date")
