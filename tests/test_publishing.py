@@ -93,3 +93,31 @@ def test_star_checks_catch_a_broken_key(spark, small_dir, scratch):
     broken = dict(tables, dim_city=tables["dim_city"].unionByName(tables["dim_city"].limit(1)))
     checks = {r["check"]: r["ok"] for r in star_checks(valid_lines(staged), broken).collect()}
     assert checks["fact_rows"] and not checks["city_keys"]
+
+
+def test_current_table_upserted_in_two_steps_equals_one_pass(spark, data_root):
+    from tokomart.operators.lines import type_lines
+    from tokomart.operators.versions import latest_versions
+    from tokomart.plans.current import upsert_current
+
+    typed = type_lines(read_export(spark, f"{data_root}/odd"))
+    dates = sorted(r[0] for r in typed.select("export_date").distinct().collect())
+    cut = dates[len(dates) // 2]
+    first = latest_versions(typed.where(F.col("export_date") <= F.lit(cut)))
+    stepped = upsert_current(first, typed.where(F.col("export_date") > F.lit(cut)))
+    once = latest_versions(typed)
+    assert sorted(map(tuple, stepped.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+def test_merge_into_records_is_idempotent(spark, data_root, scratch):
+    from tokomart.operators.lines import type_lines
+    from tokomart.plans.store import merged_records
+    from tokomart.sources.records import read_records
+
+    folder = f"{data_root}/odd"
+    typed = type_lines(read_export(spark, folder))
+    once = merged_records(read_records(spark, folder), typed)
+    once.write.parquet(f"{scratch}/once")
+    once = spark.read.parquet(f"{scratch}/once")
+    twice = merged_records(once, typed)
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
