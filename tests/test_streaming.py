@@ -77,3 +77,30 @@ def test_restart_applies_each_batch_once(spark, scratch):
     rows = {r["transaction_id"]: r["line_no"] for r in table.collect()}
     assert rows == {100: 30, 101: 31, 102: 32}
     assert table.where(F.col("transaction_id") == 100).count() == 1
+
+
+def test_watermark_stream_restart_matches_one_run(spark, scratch):
+    base = dt.date(2024, 6, 1)
+    files = []
+    n = 0
+    for day in range(10):
+        rows = []
+        for j in range(4):
+            n += 1
+            late = 12 if j == 0 else 0  # one line per file is for an old purchase
+            rows.append(line(n, base + dt.timedelta(days=day - late), base + dt.timedelta(days=day), amount=float(n)))
+        files.append(rows)
+    one = f"{scratch}/one"
+    write_files(spark, f"{one}/src", files)
+    whole = exports.stream_daily_sales(spark, f"{one}/src/*", f"{one}/res", f"{one}/ck", 2)
+    two = f"{scratch}/two"
+    write_files(spark, f"{two}/src", files[:5])
+    exports.stream_daily_sales(spark, f"{two}/src/*", f"{two}/res", f"{two}/ck", 2)
+    write_files(spark, f"{two}/later", files[5:])
+    for name in sorted(os.listdir(f"{two}/later")):
+        os.rename(f"{two}/later/{name}", f"{two}/src/{name}_later")
+    resumed = exports.stream_daily_sales(spark, f"{two}/src/*", f"{two}/res", f"{two}/ck", 2)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
+    dropped_one = sorted(map(tuple, exports.dropped_late_lines(spark, f"{one}/res").collect()))
+    dropped_two = sorted(map(tuple, exports.dropped_late_lines(spark, f"{two}/res").collect()))
+    assert dropped_one == dropped_two and sum(r[1] for r in dropped_one) > 0
