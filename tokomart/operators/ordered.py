@@ -100,12 +100,6 @@ def _encode_nullable_ints(df: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return df.select(*cols), flags
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def ordered_prefix(
     df: DataFrame,
     keys: Sequence[str],
@@ -129,9 +123,11 @@ def ordered_prefix(
     keys, order, sums = list(keys), list(order), list(sums)
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = _partitions(df, num_partitions)
     source = df.checkpoint(eager=True) if checkpoint_input else df
-    ranged = source.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in keys + order])
+    by = [F.col(c).asc_nulls_first() for c in keys + order]
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data (merging neighbours keeps them ordered).
+    ranged = source.repartitionByRange(num_partitions, *by) if num_partitions else source.repartitionByRange(*by)
     ranged = ranged.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in keys + order])
     ranged = ranged.withColumn("_pid", F.spark_partition_id())
     encoded, flags = _encode_nullable_ints(ranged)
