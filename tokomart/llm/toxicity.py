@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,22 +141,27 @@ def train_severity(docs: DataFrame, grades: DataFrame, sample: int = SAMPLE) ->
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """``doc_id, severity, toxic`` for every row of ``docs``; null and empty texts have no words."""
+    """Add ``severity``, the expected grade, and ``toxic`` to every row of ``docs`` (text, ...).
+
+    Null and empty texts have no words and get the grade that this implies.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, features = shared.value, _Features()
-        weight = model.weights.tolist().__getitem__
-        for batch in batches:
-            scores = np.array([sum(map(weight, features.of(t))) for t in batch.column(1).to_pylist()], dtype=np.float64)
-            severity = model.severity(scores)
-            yield pa.record_batch([batch.column(0), pa.array(severity), pa.array(severity >= REJECT_FROM)], names=["doc_id", "severity", "toxic"])
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        features = _Features()
+        weight = shared.value.weights.tolist().__getitem__
+        for texts in batches:
+            scores = np.array([sum(map(weight, features.of(t))) for t in texts], dtype=np.float64)
+            yield pd.Series(shared.value.severity(scores))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, severity double, toxic boolean")
+    severity = F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER)
+    scored = docs.withColumn("severity", severity(F.col("text").cast("string")))
+    return scored.withColumn("toxic", F.col("severity") >= REJECT_FROM)
 
 
 def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the labelled documents and grade every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return score_severity(docs, train_severity(docs, severity_grades(labels)))
+    scored = score_severity(docs, train_severity(docs, severity_grades(labels)))
+    return scored.select("doc_id", "severity", "toxic")
