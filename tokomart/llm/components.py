@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,3 +33,33 @@ def components(links: DataFrame) -> DataFrame:
         before, now = now, _fingerprint(edges)
     roots = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+#: Rounds in which each item is compared with one other.
+ROUNDS = 4
+
+
+def join_around_pivots(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Find most links between items that share keys without comparing all pairs.
+
+    ``members`` has ``key, item``; ``compare`` returns those of its pairs
+    (a, b) that are linked.  In each round an item is compared with one item
+    of another component that it shares a key with.  Large groups of copies
+    fall into one component after a round or two.  Returns the links so far
+    and ``members`` with each item's ``component``; links between items of
+    different components may still be missing.
+    """
+    links = members.sparkSession.createDataFrame([], "a long, b long")
+    labelled = members.select("key", "item", F.col("item").alias("component"))
+    for _ in range(ROUNDS):
+        pivots = labelled.groupBy("key").agg(F.min(F.struct("component", "item")).alias("pivot"), F.max("component").alias("last"))
+        pivots = pivots.where("pivot.component != last").select("key", "pivot")
+        pairs = labelled.join(pivots, "key").where("component != pivot.component")
+        pairs = pairs.groupBy("item").agg(F.min("pivot").alias("pivot")).select(F.col("item").alias("a"), F.col("pivot.item").alias("b"))
+        new = compare(pairs.checkpoint()).checkpoint()
+        if not new.take(1):
+            break
+        links = links.union(new)
+        found = components(links).withColumnRenamed("node", "item")
+        labelled = members.join(found, "item", "left").select("key", "item", F.coalesce("component", "item").alias("component")).checkpoint()
+    return links, labelled

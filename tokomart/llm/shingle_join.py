@@ -17,10 +17,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokomart.llm.components import components
+from tokomart.llm.components import components, join_around_pivots
+from tokomart.operators.lookup import fits_broadcast
 
 WORDS = 5
 #: Least Jaccard similarity in hundredths.
@@ -142,21 +143,17 @@ def _least_overlap(n: np.ndarray | int) -> np.ndarray | int:
 
 
 def _ordered_sets(shared: DataFrame) -> DataFrame:
-    """``set_id, n, codes, rare``: the sets that can have partners, in global order.
-
-    Two sets that reach the threshold have one of their ``rare`` codes in common.
-    """
+    """``set_id, n, codes``: the sets that can have partners, in global order."""
 
     def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             codes = [np.sort(np.frombuffer(b"".join(parts), dtype="<i8")) for parts in rows["codes"]]
-            rare = [c[: len(c) - _least_overlap(n) + 1] for c, n in zip(codes, rows["n"])]
-            yield pd.DataFrame({"set_id": rows["set_id"], "n": rows["n"], "codes": [c.tobytes() for c in codes], "rare": rare})
+            yield pd.DataFrame({"set_id": rows["set_id"], "n": rows["n"], "codes": codes})
 
     size = F.sum(F.octet_length("codes") / 8)
     sets = shared.groupBy("set_id", "n").agg(size.alias("size"), F.collect_list("codes").alias("codes"))
     sets = sets.where(F.col("size") * 100 >= SIMILARITY * F.col("n")).select("set_id", "n", "codes")
-    return sets.mapInPandas(order, "set_id long, n int, codes binary, rare array<long>")
+    return sets.mapInPandas(order, "set_id long, n int, codes array<long>")
 
 
 def tree_matches(query: np.ndarray, n: int, sets: list[np.ndarray], sizes: list[int]) -> list[int]:
@@ -194,9 +191,9 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def match(key: tuple, partners: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []
-        asked = {b: (np.frombuffer(c, "<i8"), n) for b, c, n in zip(queries["b"], queries["codes"], queries["n"])}
+        asked = {b: (c, n) for b, c, n in zip(queries["b"], queries["codes"], queries["n"])}
         for b, rows in partners.groupby("b"):
-            codes = [np.frombuffer(c, "<i8") for c in rows["codes"]]
+            codes = rows["codes"].tolist()
             order = sorted(range(len(codes)), key=lambda i: codes[i].astype(">i8").tobytes())
             a, n = rows["a"].to_numpy(), rows["n"].to_numpy()
             matched = tree_matches(*asked[b], [codes[i] for i in order], n[order].tolist())
@@ -213,28 +210,34 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return partners.groupBy("cell").cogroup(queries.groupBy("cell")).applyInPandas(match, "a long, b long")
 
 
+def _rare(codes: str) -> Column:
+    """The beginning of a set in global order of which any partner has a code in its own."""
+    least = F.ceil(F.lit(SIMILARITY) * F.col("n") / 100)
+    return F.slice(codes, 1, (F.size(codes) - least + 1).cast("int"))
+
+
 def _set_components(sets: DataFrame) -> DataFrame:
     """``node, component`` for the sets with partners.
 
-    Sets that meet in a rare n-gram are first compared with one of them,
-    which joins large groups of copies.  Then only sets still in different
-    components are compared in pairs.
+    After a few rounds around pivots, large groups of copies are one
+    component each.  A link between two components can only rest on n-grams
+    that both have, so only sets with enough of those are compared in pairs.
     """
-    rare = sets.select("set_id", F.explode("rare").alias("code"))
-    first = rare.groupBy("code").agg(F.min("set_id").alias("b"), F.max("set_id").alias("last")).where("b != last")
-    pairs = rare.join(first.select("code", "b"), "code").where("set_id != b").select(F.col("set_id").alias("a"), "b")
-    links = _compare(pairs.distinct().checkpoint(), sets).checkpoint()
-    found = components(links)
-    labelled = sets.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-    labelled = labelled.select("set_id", F.coalesce("component", "set_id").alias("component"), F.explode("rare").alias("code"))
-    apart = labelled.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = labelled.join(apart.select("code"), "code").checkpoint()
-    other = rest.select("code", F.col("set_id").alias("b"), F.col("component").alias("other"))
-    pairs = rest.join(other, "code").where("component != other and set_id > b").select(F.col("set_id").alias("a"), "b")
-    pairs = pairs.distinct().checkpoint()
-    if not pairs.take(1):
-        return found
-    return components(links.union(_compare(pairs, sets)))
+    members = sets.select(F.explode(_rare("codes")).alias("key"), F.col("set_id").alias("item")).checkpoint()
+    links, labelled = join_around_pivots(members, lambda pairs: _compare(pairs, sets))
+    known = labelled.select(F.col("item").alias("set_id"), "component").distinct()
+    every = sets.join(known, "set_id").select("set_id", "n", "component", F.explode("codes").alias("code"))
+    across = every.groupBy("code").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    across = across.select("code").checkpoint()
+    left = every.join(F.broadcast(across) if fits_broadcast(across) else across, "code")
+    left = left.groupBy("set_id", "n", "component").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    left = left.where(F.size("codes") * 100 >= SIMILARITY * F.col("n"))
+    left = left.select("set_id", "n", "component", F.explode(_rare("codes")).alias("code")).checkpoint()
+    other = left.select("code", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    near = (F.col("set_id") > F.col("b")) & (F.col("component") != F.col("other"))
+    near &= 100 * F.least("n", "m") >= SIMILARITY * F.greatest("n", "m")
+    pairs = left.join(other, "code").where(near).select(F.col("set_id").alias("a"), "b").distinct().checkpoint()
+    return components(links.union(_compare(pairs, sets)) if pairs.take(1) else links)
 
 
 def near_duplicate_groups(docs: DataFrame, buckets: int | None = None) -> DataFrame:
