@@ -44,22 +44,28 @@ def join_around_pivots(members: DataFrame, compare: Callable[[DataFrame], DataFr
 
     ``members`` has ``key, item``; ``compare`` returns those of its pairs
     (a, b) that are linked.  In each round an item is compared with one item
-    of another component that it shares a key with.  Large groups of copies
-    fall into one component after a round or two.  Returns the links so far
-    and ``members`` with each item's ``component``; links between items of
-    different components may still be missing.
+    of another component that it shares a key with: the one that meets most
+    others over its keys, as an original does among its edited copies.  So
+    large groups of copies fall into one component after a round or two.
+    Returns the links so far and ``members`` with each item's ``component``;
+    links between items of different components may still be missing.
     """
     links = members.sparkSession.createDataFrame([], "a long, b long")
-    labelled = members.select("key", "item", F.col("item").alias("component"))
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"))
+    weights = members.join(sizes, "key").groupBy("item").agg(F.avg("size").alias("weight"))
+    members = members.join(weights, "item").select("key", "item", "weight").checkpoint()
+    labelled = members.withColumn("component", F.col("item"))
     for _ in range(ROUNDS):
-        pivots = labelled.groupBy("key").agg(F.min(F.struct("component", "item")).alias("pivot"), F.max("component").alias("last"))
-        pivots = pivots.where("pivot.component != last").select("key", "pivot")
+        pivots = labelled.groupBy("key").agg(
+            F.max(F.struct("weight", "item", "component")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
+        )
+        pivots = pivots.where("low != high").select("key", "pivot")
         pairs = labelled.join(pivots, "key").where("component != pivot.component")
-        pairs = pairs.groupBy("item").agg(F.min("pivot").alias("pivot")).select(F.col("item").alias("a"), F.col("pivot.item").alias("b"))
+        pairs = pairs.groupBy("item").agg(F.max("pivot").alias("pivot")).select(F.col("item").alias("a"), F.col("pivot.item").alias("b"))
         new = compare(pairs.checkpoint()).checkpoint()
         if not new.take(1):
             break
         links = links.union(new)
         found = components(links).withColumnRenamed("node", "item")
-        labelled = members.join(found, "item", "left").select("key", "item", F.coalesce("component", "item").alias("component")).checkpoint()
-    return links, labelled
+        labelled = members.join(found, "item", "left").withColumn("component", F.coalesce("component", "item")).checkpoint()
+    return links, labelled.drop("weight")
