@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from tokomart.operators.lines import type_lines
 from tokomart.schema import EXPORT_SCHEMA
 from tokomart.streaming import exports
 
@@ -104,3 +105,28 @@ def test_watermark_stream_restart_matches_one_run(spark, scratch):
     dropped_one = sorted(map(tuple, exports.dropped_late_lines(spark, f"{one}/res").collect()))
     dropped_two = sorted(map(tuple, exports.dropped_late_lines(spark, f"{two}/res").collect()))
     assert dropped_one == dropped_two and sum(r[1] for r in dropped_one) > 0
+
+
+def test_late_and_split_files_lose_no_lines(spark, scratch):
+    """A day in three files over three batches, a file ten days late, and a late copy."""
+    day = dt.date.fromisoformat
+    first = line(1, day("2024-03-20"), day("2024-03-20"))
+    batches = [
+        [first],
+        [line(2, day("2024-03-12"), day("2024-03-20"))],
+        [line(3, day("2024-03-11"), day("2024-03-20")), first],
+        [line(4, day("2024-03-10"), day("2024-03-10")), line(5, day("2024-03-01"), day("2024-03-21")), first],
+    ]
+    handlers = {
+        "city": exports.city_totals_handler(f"{scratch}/city"),
+        "daily": exports.daily_watermark_handler(f"{scratch}/daily"),
+        "latest": exports.latest_handler(f"{scratch}/latest"),
+    }
+    for i, rows in enumerate(batches):
+        batch = type_lines(spark.createDataFrame(rows, EXPORT_SCHEMA))
+        for handle in handlers.values():
+            handle(batch, i)
+    assert exports.read_published(spark, f"{scratch}/city", "sales_by_city").first()["lines"] == 5
+    assert exports.read_published(spark, f"{scratch}/latest", "current_purchases").count() == 5
+    dropped = {str(r.export_date): r.dropped_lines for r in exports.dropped_late_lines(spark, f"{scratch}/daily").collect()}
+    assert dropped == {"2024-03-10": 0, "2024-03-20": 0, "2024-03-21": 1}

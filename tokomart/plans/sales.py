@@ -85,7 +85,7 @@ def city_shares(cur: DataFrame) -> DataFrame:
     return per.select(
         "city",
         "total_amount",
-        (F.col("total_amount") / F.sum("total_amount").over(everything)).alias("share"),
+        F.try_divide("total_amount", F.sum("total_amount").over(everything)).alias("share"),
         F.row_number().over(order).cast("int").alias("rank"),
     )
 

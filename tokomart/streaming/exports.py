@@ -11,13 +11,9 @@ from tokomart.operators.versions import latest_versions
 from tokomart.schema import EXPORT_SCHEMA, STAGED_COLUMNS
 from tokomart.sources.publish import Publisher, latest_version, read_published
 
-# How long the de-duplication state remembers a line after its export date;
-# a copy of a file arriving within this delay of newer files is recognised.
-DEDUP_DELAY = "3 days"
-
 
 def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = 64) -> DataFrame:
-    """Typed, valid, distinct export lines read as a stream from ``source_dir``.
+    """Typed, valid export lines read as a stream from ``source_dir``, copies included.
 
     Files are taken oldest first; ``files_per_batch`` bounds a micro-batch.
     """
@@ -25,9 +21,32 @@ def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = type_lines(reader.parquet(source_dir))
-    lines = lines.where(F.col("transaction_date").isNotNull())
-    lines = lines.withColumn("_export_ts", F.col("export_date").cast("timestamp"))
-    return lines.withWatermark("_export_ts", DEDUP_DELAY).dropDuplicatesWithinWatermark(["line_no"]).drop("_export_ts")
+    return lines.where(F.col("transaction_date").isNotNull())
+
+
+def uncounted_lines(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
+    """The lines of ``batch`` that no earlier batch has counted, each once.
+
+    Counted line numbers are kept per export day, so a copy is recognised
+    however late it arrives, and only the days of this batch are read.  A
+    batch that runs again ignores and replaces what it wrote before.
+    """
+    spark, counted = batch.sparkSession, f"{root}/counted_lines"
+    lines = batch.dropDuplicates(["line_no"])
+    try:
+        earlier = spark.read.schema("line_no long, export_date date, batch long").parquet(counted)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        days = [r[0] for r in batch.select("export_date").distinct().collect()]
+        earlier = earlier.where(F.col("export_date").isin(days) & (F.col("batch") < batch_id))
+        lines = lines.join(earlier.select("line_no"), "line_no", "left_anti").select(*batch.columns)
+    lines = lines.checkpoint()
+    numbers = lines.select("line_no", "export_date", F.lit(batch_id).cast("long").alias("batch")).repartition("export_date")
+    writer = numbers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("export_date", "batch").parquet(counted)
+    return lines
 
 
 def _batch_version(batch_id: int) -> str:
@@ -62,7 +81,8 @@ def city_totals_handler(result_root: str):
         spark = batch.sparkSession
         if _already_applied(spark, result_root, batch_id):
             return
-        update = batch.groupBy("city").agg(F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("total_amount"))
+        lines = uncounted_lines(batch, batch_id, result_root)
+        update = lines.groupBy("city").agg(F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("total_amount"))
         previous = _previous(spark, result_root, "sales_by_city")
         if previous is not None:
             update = previous.unionByName(update).groupBy("city").agg(
@@ -89,25 +109,24 @@ def daily_watermark_handler(result_root: str, delay_days: int = 7):
 
     The watermark of an export file is the latest purchase date among the
     valid lines of all earlier files, minus ``delay_days``; a line whose
-    purchase date is before it is dropped.  Files of one micro-batch are
-    ordered by export date, and each file sees the maximum over the earlier
-    batches (kept in the published state) and the earlier files of its own
-    batch.
+    purchase date is before it is dropped.  The published state keeps the
+    latest purchase date of each export day, so the result does not depend on
+    how the files of a day are spread over batches.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _already_applied(spark, result_root, batch_id):
             return
-        state = _previous(spark, result_root, "state")
-        seen_max = state.first()["max_date"] if state is not None else None
-        per_file = batch.groupBy("export_date").agg(F.max("transaction_date").alias("file_max"))
+        lines = uncounted_lines(batch, batch_id, result_root)
+        state = lines.groupBy("export_date").agg(F.max("transaction_date").alias("latest"))
+        previous = _previous(spark, result_root, "state")
+        if previous is not None:
+            state = previous.unionByName(state).groupBy("export_date").agg(F.max("latest").alias("latest"))
         earlier = Window.orderBy("export_date").rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.max("file_max").over(earlier)
-        if seen_max is not None:
-            prior = F.greatest(F.coalesce(prior, F.lit(seen_max)), F.lit(seen_max))
-        marks = per_file.select(F.col("export_date").alias("_e"), F.date_sub(prior, delay_days).alias("_watermark"))
-        tagged = batch.join(F.broadcast(marks), batch["export_date"] == F.col("_e"))
+        watermark = F.date_sub(F.max("latest").over(earlier), delay_days)
+        marks = state.select(F.col("export_date").alias("_e"), watermark.alias("_watermark"))  # one row per export day
+        tagged = lines.join(F.broadcast(marks), F.col("export_date") == F.col("_e"))
         late = F.coalesce(F.col("transaction_date") < F.col("_watermark"), F.lit(False))
         tagged = tagged.withColumn("_late", late).cache()
         try:
@@ -115,7 +134,6 @@ def daily_watermark_handler(result_root: str, delay_days: int = 7):
                 F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("total_amount")
             )
             dropped = tagged.groupBy("export_date").agg(F.count_if(F.col("_late")).alias("dropped_lines"))
-            batch_max = tagged.agg(F.max("transaction_date")).first()[0]
             previous = _previous(spark, result_root, "daily_sales")
             if previous is not None:
                 kept = previous.unionByName(kept).groupBy("transaction_date").agg(
@@ -123,12 +141,11 @@ def daily_watermark_handler(result_root: str, delay_days: int = 7):
                 )
             prev_dropped = _previous(spark, result_root, "dropped_late")
             if prev_dropped is not None:
-                dropped = prev_dropped.unionByName(dropped)
-            new_max = max([d for d in (seen_max, batch_max) if d is not None], default=None)
+                dropped = prev_dropped.unionByName(dropped).groupBy("export_date").agg(F.sum("dropped_lines").alias("dropped_lines"))
             publisher = Publisher(spark, result_root, version=_batch_version(batch_id))
             publisher.write("daily_sales", kept.coalesce(1))
             publisher.write("dropped_late", dropped.coalesce(1))
-            publisher.write("state", spark.createDataFrame([(new_max,)], "max_date date"))
+            publisher.write("state", state.coalesce(1))
             publisher.commit()
         finally:
             tagged.unpersist()
@@ -150,7 +167,7 @@ def dropped_late_lines(spark: SparkSession, result_root: str) -> DataFrame:
 # --- newest version of every transaction ----------------------------------
 
 
-def latest_handler(table_root: str, compact_every: int = 8):
+def latest_handler(table_root: str, compact_every: int = 1):
     """Upserts each batch by ``transaction_id``, merge-on-read.
 
     A batch writes only its own newest line per transaction, as partition
