@@ -27,9 +27,10 @@ def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | N
 def uncounted_lines(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
     """The lines of ``batch`` that no earlier batch has counted, each once.
 
-    Counted line numbers are kept per export day, so a copy is recognised
-    however late it arrives, and only the days of this batch are read.  A
-    batch that runs again ignores and replaces what it wrote before.
+    Counted line numbers are kept in order of their export day, so a copy is
+    recognised however late it arrives, and the reader skips what lies outside
+    this batch's days.  A batch that runs again ignores and replaces what it
+    wrote before.
     """
     spark, counted = batch.sparkSession, f"{root}/counted_lines"
     lines = batch.dropDuplicates(["line_no"])
@@ -43,9 +44,10 @@ def uncounted_lines(batch: DataFrame, batch_id: int, root: str) -> DataFrame:
         earlier = earlier.where(F.col("export_date").isin(days) & (F.col("batch") < batch_id))
         lines = lines.join(earlier.select("line_no"), "line_no", "left_anti").select(*batch.columns)
     lines = lines.checkpoint()
-    numbers = lines.select("line_no", "export_date", F.lit(batch_id).cast("long").alias("batch")).repartition("export_date")
+    numbers = lines.select("line_no", "export_date", F.lit(batch_id).cast("long").alias("batch"))
+    numbers = numbers.repartitionByRange("export_date", "line_no").sortWithinPartitions("export_date", "line_no")
     writer = numbers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("export_date", "batch").parquet(counted)
+    writer.partitionBy("batch").parquet(counted)
     return lines
 
 
