@@ -47,17 +47,20 @@ def join_around_pivots(members: DataFrame, compare: Callable[[DataFrame], DataFr
     of another component that it shares a key with: the one that meets most
     others over its keys, as an original does among its edited copies.  So
     large groups of copies fall into one component after a round or two.
+    Later rounds vary the weights a little, so that an item left over meets
+    another one.
     Returns the links so far and ``members`` with each item's ``component``;
     links between items of different components may still be missing.
     """
     links = members.sparkSession.createDataFrame([], "a long, b long")
     sizes = members.groupBy("key").agg(F.count("*").alias("size"))
-    weights = members.join(sizes, "key").groupBy("item").agg(F.avg("size").alias("weight"))
+    weights = members.join(sizes, "key").groupBy("item").agg(F.sum("size").alias("weight"))
     members = members.join(weights, "item").select("key", "item", "weight").checkpoint()
     labelled = members.withColumn("component", F.col("item"))
-    for _ in range(ROUNDS):
+    for turn in range(ROUNDS):
+        varied = F.col("weight") * (1 - F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(100)) * turn / 1000)
         pivots = labelled.groupBy("key").agg(
-            F.max(F.struct("weight", "item", "component")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
+            F.max(F.struct(varied.alias("weight"), "item", "component")).alias("pivot"), F.min("component").alias("low"), F.max("component").alias("high")
         )
         pivots = pivots.where("low != high").select("key", "pivot")
         pairs = labelled.join(pivots, "key").where("component != pivot.component")

@@ -216,12 +216,19 @@ def _rare(codes: str) -> Column:
     return F.slice(codes, 1, (F.size(codes) - least + 1).cast("int"))
 
 
+def _can_reach(overlap: Column, m: Column) -> Column:
+    """Whether an overlap is enough for sets of ``n`` and ``m`` n-grams."""
+    return (100 + SIMILARITY) * overlap >= SIMILARITY * (F.col("n") + m)
+
+
 def _set_components(sets: DataFrame) -> DataFrame:
     """``node, component`` for the sets with partners.
 
     After a few rounds around pivots, large groups of copies are one
     component each.  A link between two components can only rest on n-grams
     that both have, so only sets with enough of those are compared in pairs.
+    Copies with too many edits to be linked to their original are left out
+    here: what follows their first common n-gram is too little for a partner.
     """
     members = sets.select(F.explode(_rare("codes")).alias("key"), F.col("set_id").alias("item")).checkpoint()
     links, labelled = join_around_pivots(members, lambda pairs: _compare(pairs, sets))
@@ -232,10 +239,15 @@ def _set_components(sets: DataFrame) -> DataFrame:
     left = every.join(F.broadcast(across) if fits_broadcast(across) else across, "code")
     left = left.groupBy("set_id", "n", "component").agg(F.sort_array(F.collect_list("code")).alias("codes"))
     left = left.where(F.size("codes") * 100 >= SIMILARITY * F.col("n"))
-    left = left.select("set_id", "n", "component", F.explode(_rare("codes")).alias("code")).checkpoint()
-    other = left.select("code", F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
+    left = left.select("set_id", "n", "component", F.size("codes").alias("size"), F.posexplode(_rare("codes")).alias("pos", "code"))
+    # at its first common n-gram, a pair can share no more than what follows there in either set
+    left = left.select("set_id", "n", "component", "code", (F.col("size") - F.col("pos")).alias("rest")).checkpoint()
+    smallest = left.groupBy("code").agg(F.min("n").alias("m"))
+    left = left.join(smallest, "code").where(_can_reach(F.col("rest"), F.col("m"))).drop("m").checkpoint()
+    renamed = {"set_id": "b", "n": "m", "rest": "other_rest", "component": "other"}
     near = (F.col("set_id") > F.col("b")) & (F.col("component") != F.col("other"))
-    near &= 100 * F.least("n", "m") >= SIMILARITY * F.greatest("n", "m")
+    near &= _can_reach(F.least("rest", "other_rest"), F.col("m"))
+    other = left.withColumnsRenamed(renamed)
     pairs = left.join(other, "code").where(near).select(F.col("set_id").alias("a"), "b").distinct().checkpoint()
     return components(links.union(_compare(pairs, sets)) if pairs.take(1) else links)
 
