@@ -1,5 +1,7 @@
 """Publishing, re-runs and resuming."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def test_incremental_equals_full_rebuild_and_reruns_once(spark, small_dir, scrat
     dates = sorted(r[0] for r in raw.select("export_date").distinct().collect())
     cut = dates[len(dates) // 2]
     log_root = f"{scratch}/log"
-    started = __import__("datetime").datetime(2025, 1, 1)
+    started = dt.datetime(2025, 1, 1)
     append_run(spark, log_root, "sales_mart", "succeeded", started, cut)
     mart_root = f"{scratch}/sales"
     first = incremental.resume_sales_mart(spark, raw, mart_root, log_root)
@@ -121,3 +123,56 @@ def test_merge_into_records_is_idempotent(spark, data_root, scratch):
     once = spark.read.parquet(f"{scratch}/once")
     twice = merged_records(once, typed)
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
+
+
+def test_sales_mart_resumes_after_a_stop_between_facts_and_dimensions(spark, small_dir, scratch, monkeypatch):
+    raw = read_export(spark, small_dir).where("export_date < '2023-03-01'")
+    cut = dt.date(2023, 1, 31)
+    mart_root, log_root = f"{scratch}/sales", f"{scratch}/log"
+    append_run(spark, log_root, "sales_mart", "succeeded", dt.datetime(2025, 1, 1), cut)
+    commit, write_facts = Publisher.commit, incremental.write_facts
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    # each run gets one write further than the one before
+    monkeypatch.setattr(incremental, "write_facts", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.resume_sales_mart(spark, raw, mart_root, log_root)
+    monkeypatch.setattr(incremental, "write_facts", write_facts)
+    monkeypatch.setattr(Publisher, "commit", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.resume_sales_mart(spark, raw, mart_root, log_root)
+    monkeypatch.setattr(Publisher, "commit", commit)
+    incremental.resume_sales_mart(spark, raw, mart_root, log_root)
+    tables = incremental.published_sales_mart(spark, mart_root)
+    full = marts.publish_mart(spark, "sales_mart", staged_lines(raw), f"{scratch}/full")
+    for name in ("dim_city", "dim_date", "dim_customer", "dim_product", "fact_sales"):
+        assert sorted(map(tuple, tables[name].collect()), key=str) == sorted(map(tuple, full[name].collect()), key=str), name
+
+
+def test_failed_daily_jobs_publish_nothing_and_are_logged(spark, small_dir, scratch, monkeypatch):
+    raw = read_export(spark, small_dir).where("export_date < '2023-03-01'")
+    build_fact = marts.build_fact
+
+    def only_payment(mart, *args):
+        if mart != "payment_mart":
+            raise RuntimeError("stopped")
+        return build_fact(mart, *args)
+
+    def statuses(log):
+        return {(r["job"], r["status"]) for r in read_log(spark, log).collect()}
+
+    monkeypatch.setattr(marts, "build_fact", only_payment)
+    with pytest.raises(RuntimeError, match="2 job"):
+        marts.refresh_all(spark, raw, f"{scratch}/one", f"{scratch}/log")
+    dimensions = f"{scratch}/one/dimensions"
+    assert read_published(spark, dimensions, "dim_coupon").count() > 0
+    assert latest_version(spark, dimensions, "dim_city") is None
+    assert statuses(f"{scratch}/log") == {
+        ("sales_mart", "failed"), ("payment_mart", "succeeded"), ("shipping_mart", "failed"), ("records_refresh", "succeeded")
+    }
+
+    with pytest.raises(Exception):
+        marts.refresh_all(spark, raw.drop("city"), f"{scratch}/two", f"{scratch}/log2")
+    assert statuses(f"{scratch}/log2") == {(job, "failed") for job in (*marts.MART_FACT, "records_refresh")}

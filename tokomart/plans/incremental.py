@@ -46,8 +46,12 @@ def published_dimensions(spark: SparkSession, mart_root: str) -> dict[str, DataF
     return {name: read_published(spark, f"{mart_root}/dims", name) for name in SALES_DIMENSIONS}
 
 
-def append_dimensions(spark: SparkSession, valid: DataFrame, mart_root: str) -> dict[str, DataFrame]:
-    """Publishes the dimensions extended with the values of ``valid`` not yet present."""
+def append_lines(spark: SparkSession, valid: DataFrame, mart_root: str) -> None:
+    """Adds ``valid`` lines to the facts and their new values to the dimensions.
+
+    The dimensions are committed last: after a stop in between, the next run
+    still finds them missing and writes the same facts again.
+    """
     current = published_dimensions(spark, mart_root)
     publisher = Publisher(spark, f"{mart_root}/dims")
     out = {}
@@ -59,8 +63,8 @@ def append_dimensions(spark: SparkSession, valid: DataFrame, mart_root: str) ->
             fresh = fresh.join(known, fresh[value].eqNullSafe(known["_known"]), "left_anti")
             fresh = old.unionByName(fresh.select(*old.columns))
         out[name] = publisher.write(name, fresh)
+    write_facts(valid, out["dim_city"], mart_root)
     publisher.commit()
-    return out
 
 
 def write_facts(valid: DataFrame, dim_city: DataFrame, mart_root: str) -> None:
@@ -85,17 +89,14 @@ def resume_sales_mart(spark: SparkSession, raw: DataFrame, mart_root: str, log_r
     if mark is not None and published_dimensions(spark, mart_root) is None:
         # The committed state is missing: restore it from the exports up to the mark.
         done = valid_lines(staged_lines(raw.where(export_date <= F.lit(mark))))
-        restored = append_dimensions(spark, done, mart_root)
-        write_facts(done, restored["dim_city"], mart_root)
+        append_lines(spark, done, mart_root)
     todo = raw if mark is None else raw.where(export_date > F.lit(mark))
     staged = staged_lines(todo)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
         through = staged.agg(F.max("export_date")).first()[0] or mark
-        valid = valid_lines(staged)
-        published = append_dimensions(spark, valid, mart_root)
-        if through is not None and through != mark:
-            write_facts(valid, published["dim_city"], mart_root)
+        if through != mark or mark is None:
+            append_lines(spark, valid_lines(staged), mart_root)
     except Exception:
         append_run(spark, log_root, job, "failed", started, None)
         raise

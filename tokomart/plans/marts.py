@@ -174,27 +174,32 @@ def refresh_all(
     """The daily refresh: stage once, share dimensions, publish each job, log each job.
 
     The staged copy and the shared dimensions are written once under
-    ``root``; each mart then publishes its fact, and the record store is
-    replaced, each as its own commit, so a failing job publishes nothing
-    and leaves the other jobs' tables intact.  Every job runs and is logged
-    even when an earlier one failed; the run then raises.  Returns one row
-    per published table with its row count.
+    ``root``.  Each mart then publishes its fact together with the
+    dimensions it uses, and the record store is replaced, so a failing job
+    publishes nothing and leaves the other jobs' tables intact.  Every job
+    runs and is logged even when an earlier one failed; the run then raises.
+    If staging or the dimensions fail, every job is logged as failed.
+    Returns one row per published table with its row count.
     """
-    staged = write_staged(spark, raw, f"{root}/stage")
-    through = staged.agg(F.max("export_date")).first()[0]
-    valid = valid_lines(staged)
-
+    began = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     dim_publisher = Publisher(spark, f"{root}/dimensions")
-    built = dims.build_dimensions(valid, DIMENSION_BUILDERS)
-    shared = {name: dim_publisher.write(name, df) for name, df in built.items()}
-    dim_publisher.write("quarantine", quarantined(staged, _date_rule()))
-    dim_publisher.commit()
-
-    counts: dict[str, int] = {name: df.count() for name, df in shared.items()}
+    try:
+        staged = write_staged(spark, raw, f"{root}/stage")
+        through = staged.agg(F.max("export_date")).first()[0]
+        valid = valid_lines(staged)
+        built = dims.build_dimensions(valid, DIMENSION_BUILDERS)
+        shared = {name: dim_publisher.write(name, df) for name, df in built.items()}
+        dim_publisher.write("quarantine", quarantined(staged, _date_rule()))
+        counts: dict[str, int] = {name: df.count() for name, df in shared.items()}
+    except Exception:
+        for job in (*MART_FACT, "records_refresh"):
+            append_run(spark, log_root, job, "failed", began, None, scheduled_for)
+        raise
 
     def publish_fact(mart: str) -> DataFrame:
         publisher = Publisher(spark, f"{root}/{mart}")
         fact = publisher.write(MART_FACT[mart], build_fact(mart, valid, shared))
+        dim_publisher.commit([*MART_DIMENSIONS[mart], "quarantine"])
         publisher.commit()
         return fact
 

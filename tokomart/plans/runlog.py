@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +31,9 @@ LOG_SCHEMA = T.StructType(
 def read_log(spark: SparkSession, log_root: str) -> DataFrame:
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(log_root)
-    except Exception:  # an empty or missing log has no runs yet
+    except AnalysisException as error:  # a missing log has no runs yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 

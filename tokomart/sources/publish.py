@@ -27,7 +27,9 @@ def commit_records(spark: SparkSession, root: str) -> DataFrame | None:
     """All commit records under ``root`` (version, tables), or None before the first."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).json(f"{root}/{COMMIT_DIR}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -85,8 +87,8 @@ class Publisher:
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return {name: self.write(name, df) for name, df in tables.items()}
 
-    def commit(self) -> str:
-        """Makes this version the one readers see."""
-        record = self.spark.createDataFrame([(self.tables,)], "tables array<string>")
-        record.coalesce(1).write.mode("overwrite").json(f"{self.root}/{COMMIT_DIR}/version={self.version}")
+    def commit(self, tables: Iterable[str] | None = None) -> str:
+        """Makes this version the one readers see, for all its tables or for ``tables`` only."""
+        record = self.spark.createDataFrame([(self.tables if tables is None else list(tables),)], "tables array<string>")
+        record.coalesce(1).write.mode("overwrite" if tables is None else "append").json(f"{self.root}/{COMMIT_DIR}/version={self.version}")
         return self.version
