@@ -158,6 +158,37 @@ def test_repeated_lines_go(spark):
         assert row.text == (texts[row.doc_id].split("\n")[0] + "\nshort" if cut else texts[row.doc_id])
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_lines_with_changed_words_are_linked_by_edits_only(spark):
+    rng = np.random.default_rng(3)
+    line = "every order leaves our store within two days of payment"  # made up for the test
+    lines = {line}
+    for _ in range(60):
+        words = line.split()
+        words[rng.integers(len(words))] = "".join(rng.choice(list("abcé"), rng.integers(3, 6)))
+        lines.add(" ".join(words))
+        text = list(" ".join(words))
+        for _ in range(rng.integers(1, 4)):
+            text[rng.integers(len(text))] = str(rng.choice(["", "x", "yz"]))
+        lines.add("".join(text))
+    lines = sorted(lines)
+    data = [t.encode() for t in lines]
+    links = [(i, j) for i in range(len(data)) for j in range(i) if edit_distance(data[i], data[j]) <= 2]
+    expected = groups_of(links, range(len(data)))
+    rows = spark.createDataFrame(list(enumerate(lines)), "line long, text string")
+    found = {r.node: r.component for r in line_dedup.near_lines(rows).collect()}
+    assert len(links) > 20
+    assert {i: found.get(i, i) for i in expected} == expected
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.find_duplicates, shingle_join.near_duplicate_groups, repeated_passages.remove_repeated_passages, line_dedup.remove_repeated_lines])
 def test_no_documents(no_docs, operator):
     assert operator(no_docs).collect() == []
