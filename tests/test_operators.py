@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tokomart.operators.baskets import baskets, item_sets, pair_counts
 from tokomart.operators.ordered import exact_quantiles, ordered_prefix
-from tokomart.operators.sketches import misra_gries
 from tokomart.plans import products, sales
 from tokomart.plans.current import read_current
 
@@ -55,20 +54,14 @@ def test_exact_quantiles_match_numpy(spark):
             assert math.isclose(r[name], float(np.quantile(grp["x"], p)), abs_tol=1e-9)
 
 
-def test_misra_gries_bounds(spark):
+def test_heavy_customers_among_many(spark):
     rnd = random.Random(5)
-    values = [7] * 3000 + [8] * 900 + [rnd.randint(100, 5000) for _ in range(6000)]
+    values = [7] * 3000 + [8] * 900 + [9] * 700 + [rnd.randint(100, 50_000) for _ in range(60_000)]
     rnd.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(6)
-    k = 50
-    got = {r["value"]: r["estimate"] for r in misra_gries(df, "v", k).collect()}
-    truth = pd.Series(values).value_counts()
-    n = len(values)
-    for value, est in got.items():
-        assert truth[value] - n / (k + 1) <= est <= truth[value]
-    for value, count in truth.items():
-        if count > n / (k + 1):
-            assert value in got
+    df = spark.createDataFrame([(v,) for v in values], "customer_id long").repartition(6)
+    got = {r[0]: r[1] for r in products.heavy_customers(df).collect()}
+    assert set(got) == {7, 8, 9}
+    assert all(abs(got[v] - values.count(v)) <= 0.001 * len(values) for v in got)
 
 
 def test_heavy_customers_on_data(spark, small_dir):

@@ -32,6 +32,7 @@ def test_current_purchases_shuffle_once(spark, small_dir):
     text = plan(current_purchases(read_export(spark, small_dir), ["transaction_id", "city"]))
     assert text.count("Exchange hashpartitioning") == 1
     assert "transaction_id" in text[text.index("Exchange hashpartitioning") :].split("\n")[0]
+    assert text.count("Sort [") == 1
 
 
 def test_fact_lookups_are_broadcast(spark, small_dir):

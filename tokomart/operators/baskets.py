@@ -26,19 +26,10 @@ def item_sets(basket_df: DataFrame) -> DataFrame:
 
 def pair_counts(sets: DataFrame) -> DataFrame:
     """Unordered product pairs (a < b) with the number of baskets containing both."""
-    pairs = F.flatten(
-        F.transform(
-            F.col("items"),
-            lambda x, i: F.transform(
-                F.slice(F.col("items"), i + 2, F.greatest(F.size("items") - i - 1, F.lit(0))),
-                lambda y: F.struct(x.alias("product_a"), y.alias("product_b")),
-            ),
-        )
-    )
-    exploded = sets.select(F.explode(pairs).alias("p"), "weight")
-    return exploded.groupBy(F.col("p.product_a").alias("product_a"), F.col("p.product_b").alias("product_b")).agg(
-        F.sum("weight").alias("baskets")
-    )
+    first = sets.select("weight", "items", F.posexplode("items").alias("_pos", "product_a"))
+    later = F.slice("items", F.col("_pos") + 2, F.size("items"))
+    pairs = first.select("weight", "product_a", F.explode(later).alias("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.sum("weight").alias("baskets"))
 
 
 def item_counts(sets: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def latest_versions(typed: DataFrame, columns: Sequence[str] | None = None, key:
     ``typed`` holds typed export rows.  Repeated copies of a line may be
     present: copies are identical, so they cannot change the result and no
     separate de-duplication (with its extra shuffle) is needed.  The work is
-    one aggregation on the key with a map-side partial step.  ``columns``
+    one aggregation on the key.  Keys are nearly unique, so a partial step
+    before the shuffle would sort all rows and merge hardly any: the rows are
+    shuffled first and sorted once.  ``columns``
     limits the carried columns so that a narrow report reads only what it
     uses; the default carries every staged column.
     """
@@ -25,6 +27,7 @@ def latest_versions(typed: DataFrame, columns: Sequence[str] | None = None, key:
     carried = [c for c in wanted if c != key]
     newest = (
         typed.where(F.col("transaction_date").isNotNull())
+        .repartition(key)
         .groupBy(key)
         .agg(F.max_by(F.struct(*[F.col(c) for c in carried]), export_order()).alias("_row"))
     )

@@ -193,7 +193,7 @@ def dimension_values(valid: DataFrame) -> DataFrame:
 def _unmatched(values: DataFrame, registry: DataFrame) -> DataFrame:
     keys = registry.select(F.col("dimension").alias("_d"), F.col("value").alias("_v"))
     cond = (values["dimension"] == keys["_d"]) & values["value"].eqNullSafe(keys["_v"])
-    return values.join(F.broadcast(keys), cond, "left_anti")
+    return values.join(keys, cond, "left_anti")
 
 
 def unknown_values(valid: DataFrame, registry: DataFrame) -> DataFrame:

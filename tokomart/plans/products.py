@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokomart.operators.baskets import baskets, item_counts, item_sets, pair_counts
-from tokomart.operators.sketches import misra_gries
 from tokomart.plans.current import read_current
 from tokomart.plans.staging import STAGED_LINES_SQL
 
@@ -60,17 +59,20 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_sets(read_current(spark, data_dir, BASKET_COLUMNS))
 
 
-def heavy_customers(cur: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
-    """Customers holding at least ``share`` of purchases, found with Misra-Gries summaries.
+def heavy_customers(cur: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Customers holding at least ``share`` of purchases, from a sketch that tracks ``tracked`` of them.
 
-    Estimates are at most ``N / (counters + 1)`` below the true count; a
-    customer is reported when its estimate reaches ``share * N`` minus that
-    bound, so no true heavy hitter is missed.
+    The sketch's counts are off by less than 4 / ``tracked`` of all purchases.
+    Customers within that of the share are reported too, so none is missed.
     """
-    mg = misra_gries(cur.where(F.col("customer_id").isNotNull()), "customer_id", counters)
-    bound = F.col("total") * (share - 1.0 / (counters + 1))
-    return mg.where(F.col("estimate") >= bound).select(
-        F.col("value").alias("customer_id"), F.col("estimate").alias("purchases_estimate")
+    margin = 4 / tracked
+    most = int(2 / (share - margin))
+    found = cur.where(F.col("customer_id").isNotNull()).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(customer_id, {most}, {tracked})").alias("top")
+    )
+    top = found.select("total", F.inline("top"))
+    return top.where(F.col("count") >= F.col("total") * (share - margin)).select(
+        F.col("item").alias("customer_id"), F.col("count").cast("double").alias("purchases_estimate")
     )
 
 

@@ -276,8 +276,10 @@ def archive(spark: SparkSession, staged: DataFrame, archive_root: str) -> DataFr
     valid = valid_lines(staged).withColumns(
         {"year": F.year("transaction_date"), "month": F.month("transaction_date")}
     )
+    # each task writes few months, and a large month is split over several tasks
     (
-        valid.write.mode("overwrite")
+        valid.repartitionByRange("year", "month", "line_no")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(archive_root)
