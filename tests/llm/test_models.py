@@ -49,6 +49,23 @@ def test_numbers_in_paths_become_wildcards_and_bad_templates_are_rejected(spark)
     assert verdicts == {"/bad/*": True, "/good/*": False}
 
 
+def test_pages_without_a_rule_are_blocked_by_what_their_template_holds(spark):
+    # hosts and pages made up for the test; every tenth page of the first host has no text
+    bad = "<html><script>x('</p>')</script><p>Play at our <b>casino</b> today</p></html>"
+    good = "<html><script>casino()</script><a href='/casino'>Fresh bread</a></html>"
+    rows = [(i, f"https://play.test/en/{i}", None if i % 10 == 0 else bad) for i in range(40)]
+    rows += [(100 + i, f"https://bread.test/en/{i}", bad if i == 0 else good) for i in range(40)]
+    judged = url_templates.judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.host, r.rule, r.verdict) for r in judged} == {("play.test", None, "block"), ("bread.test", None, "allow")}
+
+
+def test_templates_without_labels_follow_their_siblings(spark):
+    rows = [("h", f"/bad/{i % 3}", True) for i in range(40)] + [("h", "/bad/new", None), ("h", "/other/new", None)]
+    pages = spark.createDataFrame(rows, "host string, template string, blocked boolean")
+    verdicts = {r.template: r.rejected for r in url_templates.template_verdicts(pages).collect()}
+    assert verdicts["/bad/new"] and not verdicts["/other/new"]
+
+
 def test_severity_is_learnt(spark):
     rng = random.Random(5)
     plain, rude = [f"word{i}" for i in range(300)], ["nitwit", "blockhead", "dimwit"]  # made up for the test

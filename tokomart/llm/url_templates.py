@@ -1,7 +1,8 @@
 """Judging pages by their urls: fixed rules first, learned path templates for the rest.
 
-The pages that the rules decide serve as labels.  For each host a tree of
-path templates is grown segment by segment: where a place in the path takes
+The pages that the rules decide serve as labels, and so does what the other
+pages say: one that names an unwanted trade counts as blocked, any other text
+as allowed.  For each host a tree of path templates is grown segment by segment: where a place in the path takes
 many values, such as numbers or titles, it becomes the wildcard ``*``.
 Templates next to each other whose labels do not differ significantly are
 judged together, and a template is rejected when its smoothed share of
@@ -21,6 +22,11 @@ RULES = [
     ("allow", "org", "/fr/"),
 ]
 
+#: Trades, named in the text of a page, whose pages are unwanted.
+UNWANTED = r"(?i)\b(casinos?|poker|jackpots?|roulette|slot machines?|(free|sports)[ -]bets?|betting|(cheap|diet)[ -]pills?|viagra|cialis|payday loans?|porn|xxx|escorts?)\b"
+#: Scripts, styles, comments and tags; what is never closed goes up to the end.
+MARKUP = r"(?is)<(script|style)\b.*?(?:</\1|\z)|<!--.*?(?:-->|\z)|<[^<>]*>"
+
 #: Path segments that get a template of their own; deeper ones fall under ``**``.
 DEPTH = 4
 #: A place in the path is variable from this many values on, if they are also this share of its pages.
@@ -58,6 +64,12 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return F.coalesce(*fits)
 
 
+def names_unwanted_trade(html: Column) -> Column:
+    """Whether the visible text of a page has one of the ``UNWANTED`` words; null if there is no text."""
+    text = F.regexp_replace(html, MARKUP, " ")
+    return F.when(text.rlike(r"\S"), text.rlike(UNWANTED))
+
+
 def path_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
     """Add ``template`` to ``pages`` (host, path, ...): the path with its variable segments as ``*``."""
     pages = pages.withColumns({"_segments": F.split(F.regexp_replace("path", "^/", ""), "/"), "template": F.lit("")})
@@ -78,7 +90,8 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     """Judge each template from its labelled pages: ``host, template, blocked_share, rejected``.
 
     ``pages`` has ``host, template, blocked`` (null where unlabelled).  A
-    template without labels keeps the expected share and is not rejected.
+    template without labels is judged by all labelled ones under its parent; if there are
+none, it keeps the expected share and is not rejected.
     """
     counts = pages.groupBy("host", "template").agg(F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("k"))
     counts = counts.withColumns(
@@ -92,21 +105,24 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     starts = F.when((n == 0) | (m == 0) | m.isNull(), 1).when(k / n - j / m > DIFFERENT * error, 1).otherwise(0)
     grouped = counts.withColumn("_starts", starts).withColumn("_group", F.sum("_starts").over(order))
     together = Window.partitionBy("host", "_parent", "_group")
-    share = (F.sum("k").over(together) + PRIOR_SHARE * PRIOR_PAGES) / (F.sum("n").over(together) + PRIOR_PAGES)
+    siblings = Window.partitionBy("host", "_parent")
+    blocked, labelled = (F.when(n == 0, F.sum(c).over(siblings)).otherwise(F.sum(c).over(together)) for c in ("k", "n"))
+    share = (blocked + PRIOR_SHARE * PRIOR_PAGES) / (labelled + PRIOR_PAGES)
     return grouped.select("host", "template", share.alias("blocked_share")).withColumn("rejected", F.col("blocked_share") >= REJECT_SHARE)
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
-    """Judge each row of ``pages`` (page_id, url): ``page_id, host, path, rule, verdict, template``.
+    """Judge each row of ``pages`` (page_id, url, html): ``page_id, host, path, rule, verdict, template``.
 
     ``verdict`` is ``allow`` or ``block``, the fitting rule's if there is one.
     A url that is null or has no ``://`` has an empty host and path and is
-    judged like any other template.
+    judged like any other template.  Without a column ``html`` only the rules give labels.
     """
     url = F.col("url").cast("string")
-    parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"))
+    unwanted = names_unwanted_trade(F.col("html").cast("string")) if "html" in pages.columns else F.lit(None).cast("boolean")
+    parts = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), unwanted.alias("_unwanted"))
     parts = parts.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    parts = parts.withColumn("blocked", F.col("_rule.action") == "block")
+    parts = parts.withColumn("blocked", F.coalesce(F.col("_rule.action") == "block", "_unwanted")).drop("_unwanted")
     templates = path_templates(parts)
     judged = templates.join(template_verdicts(templates), ["host", "template"], "left")
     learned = F.when(F.col("rejected"), "block").otherwise("allow")
@@ -116,4 +132,4 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> D
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every page by its url."""
-    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url"))
+    return judge_urls(spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html"))
