@@ -18,6 +18,9 @@ from tokomart.llm.toxicity import score_severity, severity_grades, train_severit
 from tokomart.operators.lookup import fits_broadcast
 from tokomart.session import run_folder
 
+#: Passages of so many words are cut where they occur again, even if they are short in bytes.
+PASSAGE_WORDS = 51
+
 
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """``docs`` with a new text and its length, in the order of ``columns``."""
@@ -47,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut long passages that occur more than once, and drop documents that held nothing else."""
-    cut = remove_repeated_passages(docs)
+    cut = remove_repeated_passages(docs, words=PASSAGE_WORDS)
     return _with_text(cut.where("n_removed = 0 or length(kept_text) > 0"), "kept_text", docs.columns)
 
 

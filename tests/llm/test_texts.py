@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tokomart.llm import exact_dedup, line_dedup, packing, repeated_passages, shingle_join, token_files, word_table
 from tokomart.llm.encoding import tokenizer_text
 from tokomart.session import run_folder
@@ -147,6 +148,29 @@ def test_repeated_passages_go(docs, texts):
         assert bytes(row.kept) == bytes(c for c, g in zip(text, gone) if not g)
 
 
+def test_short_passages_of_many_words_go(spark):
+    rng = np.random.default_rng(5)
+
+    def words(n):
+        return [f"{w:x}" for w in rng.integers(16, 1 << 16, n)]
+
+    passage, shorter = words(51), words(50)
+    texts = [" ".join(words(30) + part + words(30)) for part in (passage, shorter, shorter)] + ["\n".join(["é", *passage, "è"])]
+    assert len(" ".join(passage)) < 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.kept_text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").withColumnRenamed("text", "kept_text").collect()}
+    assert kept == {0: texts[0].replace(" ".join(passage), ""), 1: texts[1], 2: texts[2], 3: "é\n\nè"}
+
+
+def test_window_can_be_shorter(docs, texts):
+    data = [(t or "").encode() for t in texts]
+    windows = Counter(t[i : i + 150] for t in data for i in range(len(t) - 149))
+    for row in repeated_passages.remove_repeated_passages(docs, window=150).collect():
+        text = data[row.doc_id // 10]
+        gone = {j for i in range(len(text) - 149) if windows[text[i : i + 150]] > 1 for j in range(i, i + 150)}
+        assert bytes(row.kept) == bytes(c for j, c in enumerate(text) if j not in gone)
+
+
 def test_repeated_lines_go(spark):
     line = "all rights reserved by the owners of this page"  # made up for the test
     variants = [line, line + "!", line.replace("page", "pages"), line.replace("all", "All"), "X" + line[2:]]

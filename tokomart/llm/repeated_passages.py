@@ -1,6 +1,10 @@
-"""Removing passages of 400 bytes and more that occur more than once in a corpus.
+"""Removing long passages that occur more than once in a corpus.
 
-Every window of 400 bytes has an anchor: the 32 bytes in it with the smallest
+A passage is long from a number of bytes on, 400 if not told otherwise, and on
+request from a number of words on.  For the latter each word becomes a code of
+four bytes, and the codes are searched like a text.
+
+Every window of so many bytes has an anchor: the 32 bytes in it with the smallest
 hash.  Equal windows have equal anchors, so only texts around anchors that
 occur twice are ever compared.  They are built up column by column, as for a
 suffix array over many documents: each round takes one more byte of every
@@ -23,7 +27,10 @@ from tokomart.session import run_folder
 
 WINDOW = 400
 ANCHOR = 32
-_ANCHORS = WINDOW - ANCHOR + 1  # places for an anchor in a window
+#: Bytes of the code that stands for a word.
+CODE = 4
+#: Words whose code a worker remembers.
+REMEMBERED_WORDS = 500_000
 #: Bytes hashed at once; longer texts are taken in overlapping parts.
 PART = 1 << 20
 #: Windows compared together, in texts.
@@ -43,7 +50,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def window_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+def window_runs(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of windows that share an anchor: ``first`` and ``last`` start, anchor and its hash.
 
     ``data`` holds texts one after another, ending at ``bounds``; windows do
@@ -58,11 +65,11 @@ def window_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     # the place in the low bits makes the leftmost of equal hashes the anchor
     ranked = (hashes & ~np.uint64(0xFFFFFF)) | np.arange(len(hashes), dtype=np.uint64)
-    anchors = (_sliding_minimum(ranked, _ANCHORS) & np.uint64(0xFFFFFF)).astype(np.int64)
+    anchors = (_sliding_minimum(ranked, window - ANCHOR + 1) & np.uint64(0xFFFFFF)).astype(np.int64)
     inside = np.ones(len(anchors) + 1, dtype=bool)
     inside[-1] = False
     for end in bounds[:-1]:
-        inside[max(0, end - WINDOW + 1) : end] = False
+        inside[max(0, end - window + 1) : end] = False
     starts = inside[:-1] & (np.diff(anchors, prepend=-1) != 0)
     starts |= inside[:-1] & ~np.concatenate([[False], inside[:-2]])
     first = np.flatnonzero(starts)
@@ -71,7 +78,7 @@ def window_runs(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
     return first, last, anchors[first], hashes[anchors[first]].view(np.int64)
 
 
-def _text_runs(docs: DataFrame) -> DataFrame:
+def _text_runs(docs: DataFrame, window: int) -> DataFrame:
     """The runs of all texts, with a hash of the region that each run's windows cover."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,14 +92,14 @@ def _text_runs(docs: DataFrame) -> DataFrame:
                 while j < len(texts) and offsets[j + 1] - offsets[i] <= PART:
                     j += 1
                 begin, end = int(offsets[i]), int(offsets[j])
-                for part in range(begin, max(begin + 1, end - WINDOW + 1), PART * 8):
-                    piece = data[part : min(end, part + PART * 8 + WINDOW - 1)]
-                    if len(piece) < WINDOW:
+                for part in range(begin, max(begin + 1, end - window + 1), PART * 8):
+                    piece = data[part : min(end, part + PART * 8 + window - 1)]
+                    if len(piece) < window:
                         continue
                     bounds = offsets[i + 1 : j + 1] - part
-                    first, last, anchor, key = window_runs(piece, bounds)
+                    first, last, anchor, key = window_runs(piece, bounds, window)
                     view = memoryview(piece)
-                    region = [xxhash.xxh3_64_intdigest(view[a : b + WINDOW]) for a, b in zip(first.tolist(), last.tolist())]
+                    region = [xxhash.xxh3_64_intdigest(view[a : b + window]) for a, b in zip(first.tolist(), last.tolist())]
                     text = np.searchsorted(bounds, first, side="right")
                     shift = part - offsets[i + text]
                     columns = keys[i + text], first + shift, last + shift, anchor + shift, key, np.array(region, dtype=np.uint64).view(np.int64)
@@ -101,38 +108,38 @@ def _text_runs(docs: DataFrame) -> DataFrame:
                     yield pa.record_batch([pa.array(c).cast(k) for c, k in zip(columns, kinds)], names=names)
                 i = j
 
-    return docs.where(F.octet_length("text") >= WINDOW).select("text_key", "text").mapInArrow(find, _RUN)
+    return docs.where(F.octet_length("text") >= window).select("text_key", "text").mapInArrow(find, _RUN)
 
 
-def _hash_columns(texts: list[bytes], anchors: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _hash_columns(texts: list[bytes], anchors: np.ndarray, keys: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each distance before the anchor, the texts with a window there and its hash.
 
     Each round puts one byte of every text before its window and lets the
     last one go.
     """
-    width = _ANCHORS - 1
-    table = np.zeros((len(texts), width + WINDOW), dtype=np.uint8)
+    width = window - ANCHOR  # the farthest that an anchor lies from the start of its window
+    table = np.zeros((len(texts), width + window), dtype=np.uint8)
     for row, text, anchor in zip(table, texts, anchors):
         row[width - anchor : width - anchor + len(text)] = np.frombuffer(text, dtype=np.uint8)
     table = np.ascontiguousarray(table.T).astype(np.uint64) + np.uint64(1)
-    base, top = np.uint64(_BASE), np.uint64(pow(_BASE, WINDOW - 1, 1 << 64))
+    base, top = np.uint64(_BASE), np.uint64(pow(_BASE, window - 1, 1 << 64))
     hashes = np.zeros(len(texts), dtype=np.uint64)
-    for column in range(width + WINDOW - 1, width - 1, -1):
+    for column in range(width + window - 1, width - 1, -1):
         hashes = hashes * base + table[column]
     lengths = np.array([len(t) for t in texts])
-    for before in range(_ANCHORS):
+    for before in range(width + 1):
         if before:
-            hashes = (hashes - table[width - before + WINDOW] * top) * base + table[width - before]
-        there = np.flatnonzero((before <= anchors) & (anchors - before + WINDOW <= lengths))
+            hashes = (hashes - table[width - before + window] * top) * base + table[width - before]
+        there = np.flatnonzero((before <= anchors) & (anchors - before + window <= lengths))
         yield before, there, hashes[there] ^ keys[there]
 
 
-def _equal_windows(rows: pd.DataFrame) -> pd.DataFrame:
+def _equal_windows(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     """Of texts around anchors, the stretches of windows that another text has too."""
     anchors = rows["offset"].to_numpy().astype(np.int64)
     keys = rows["key"].to_numpy().view(np.uint64) * np.uint64(0x94D049BB133111EB)
     found = []
-    for before, there, hashes in _hash_columns(rows["region_text"].tolist(), anchors, keys):
+    for before, there, hashes in _hash_columns(rows["region_text"].tolist(), anchors, keys, window):
         order = np.argsort(hashes)
         equal = hashes[order][1:] == hashes[order][:-1]
         twice = there[order[np.concatenate([equal, [False]]) | np.concatenate([[False], equal])]]
@@ -143,7 +150,7 @@ def _equal_windows(rows: pd.DataFrame) -> pd.DataFrame:
     breaks[1:-1] = (np.diff(windows[:, 0]) != 0) | (np.diff(windows[:, 1]) != 1)
     starts, ends = np.flatnonzero(breaks[:-1]), np.flatnonzero(breaks[1:])
     text, first = windows[starts, 0], rows["first"].to_numpy()
-    spans = {"text_key": rows["text_key"].to_numpy()[text], "start": first[text] + windows[starts, 1], "end": first[text] + windows[ends, 1] + WINDOW}
+    spans = {"text_key": rows["text_key"].to_numpy()[text], "start": first[text] + windows[starts, 1], "end": first[text] + windows[ends, 1] + window}
     return pd.DataFrame(spans)
 
 
@@ -151,10 +158,13 @@ def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``text_key, starts, ends`` of the repeated passages of ``docs`` (text_key, text); they may overlap."""
+def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``text_key, starts, ends`` of the repeated passages of ``docs`` (text_key, text); they may overlap.
+
+    Passages have ``window`` bytes or more, which is more than an anchor has.
+    """
     folder = run_folder(docs.sparkSession, "window_runs")
-    _text_runs(docs).write.parquet(folder)
+    _text_runs(docs, window).write.parquet(folder)
     runs = docs.sparkSession.read.parquet(folder)
     place = F.struct("text_key", "first", "last", "anchor")
     one, twice = F.min(place).alias("one"), (F.min(place) != F.max(place)).alias("twice")
@@ -164,7 +174,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # equal regions: all their windows occur twice
     again = runs.join(_sized(keys.where("some").select("key")), "key")
     again = again.groupBy("key", "region").agg(twice).where("twice").select("key", "region").checkpoint()
-    whole = runs.join(_sized(again), ["key", "region"]).select("text_key", F.col("first").alias("start"), (F.col("last") + WINDOW).alias("end"))
+    whole = runs.join(_sized(again), ["key", "region"]).select("text_key", F.col("first").alias("start"), (F.col("last") + window).alias("end"))
     # an anchor in different regions: some of their windows may be equal
     mixed = runs.join(_sized(keys.where("regions > 1 and not all").select("key")), "key")
     mixed = mixed.groupBy("key", "region").agg(one).select("key", "one.*")
@@ -172,27 +182,52 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.join(_sized(wanted), "text_key").withColumn("text", F.col("text").cast("binary"))
 
     def cut(run):
-        region = F.substring("text", run["first"] + 1, run["last"] - run["first"] + WINDOW)
+        region = F.substring("text", run["first"] + 1, run["last"] - run["first"] + window)
         return F.struct(run["key"].alias("key"), run["first"].alias("first"), (run["anchor"] - run["first"]).alias("offset"), region.alias("region_text"))
 
     around = texts.select("text_key", F.explode(F.transform("runs", cut)).alias("run")).select("text_key", "run.*")
     cells = max(1, -(-wanted.agg(F.sum(F.size("runs"))).first()[0] // CELL)) if wanted.take(1) else 1
     around = around.withColumn("cell", F.pmod(F.xxhash64("key"), F.lit(cells)))
-    some = around.groupBy("cell").applyInPandas(_equal_windows, "text_key long, start int, end int")
+    some = around.groupBy("cell").applyInPandas(lambda rows: _equal_windows(rows, window), "text_key long, start int, end int")
     spans = whole.union(some)
     return spans.groupBy("text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
 
-def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+class _Codes(dict):
+    """The code of a word."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        code = xxhash.xxh32_digest(word)
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = code
+        return code
+
+
+def _word_codes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    codes = _Codes()
+    for texts in batches:
+        yield pd.Series([b"".join(map(codes.__getitem__, text.split())) for text in texts], dtype=object)
+
+
+def _word_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the whole words of stretches of codes begin and end in the text."""
+    inside = np.concatenate([[False], ~np.isin(data, np.frombuffer(b" \t\n\r\x0b\x0c", dtype=np.uint8)), [False]])
+    begins, stops = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
+    return begins[-(-starts // CODE)], stops[ends // CODE - 1]
+
+
+def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series, word_starts: pd.Series, word_ends: pd.Series) -> pd.DataFrame:
     out = []
-    for text, first, last in zip(texts, starts, ends):
+    for text, *spans in zip(texts, starts, ends, word_starts, word_ends):
         if text is None:
             out.append((0, 0, None, None))
             continue
         data = np.frombuffer(text, dtype=np.uint8)
+        first, last, first_code, last_code = (np.array([] if s is None else s, dtype=np.int64) for s in spans)
         depth = np.zeros(len(data) + 1, dtype=np.int64)
-        np.add.at(depth, first, 1)
-        np.add.at(depth, last, -1)
+        for begin, end in ((first, last), _word_spans(data, first_code, last_code) if len(first_code) else (first_code, last_code)):
+            np.add.at(depth, begin, 1)
+            np.add.at(depth, end, -1)
         gone = np.cumsum(depth[:-1]) > 0
         begins = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[0])
         kept = data[~gone].tobytes()
@@ -200,32 +235,41 @@ def _without(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFra
     return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, words: int | None = None) -> DataFrame:
     """Add ``n_bytes, n_removed, n_spans, kept`` and ``kept_text`` to ``docs`` (doc_id, text, ...).
 
-    Texts are taken as UTF-8 bytes.  A byte goes if it lies in a string of 400
-    bytes that also begins elsewhere in the corpus, be it in the same text.
+    Texts are taken as UTF-8 bytes.  A byte goes if it lies in a string of
+    ``window`` bytes that also begins elsewhere in the corpus, be it in the same text.
+    With ``words``, which is 9 or more, a run of so many words that also begins
+    elsewhere goes too, however short it is and whatever space is between them.
     ``kept`` are the bytes that stay; at an edge they may hold part of a
     character, which ``kept_text`` lacks.  Null texts are empty.  Rows that are equal in ``doc_id`` and
     text are one document.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", text))
-    spans = repeated_spans(keyed.select("text_key", text.alias("text")))
-    joined = keyed.join(_sized(spans.checkpoint()), "text_key", "left")
     data = text.cast("binary")
+    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", text))
+    spans = repeated_spans(keyed.select("text_key", text.alias("text")), window)
+    if words is None:
+        nowhere = F.lit(None).cast("array<int>")
+        spans = spans.withColumns({"word_starts": nowhere, "word_ends": nowhere})
+    else:
+        codes = F.pandas_udf(_word_codes, "binary", F.PandasUDFType.SCALAR_ITER)
+        by_words = repeated_spans(keyed.select("text_key", codes(data).alias("text")), words * CODE)
+        spans = spans.join(by_words.withColumnsRenamed({"starts": "word_starts", "ends": "word_ends"}), "text_key", "full")
+    joined = keyed.join(_sized(spans.withColumn("_cut", F.lit(True)).checkpoint()), "text_key", "left")
+    cut = F.col("_cut").isNotNull()
     without = F.pandas_udf(_without, "n_removed long, n_spans long, kept binary, kept_text string")
-    joined = joined.withColumn("_cut", without(F.when(F.col("starts").isNotNull(), data), "starts", "ends"))
-    cut = F.col("starts").isNotNull()
+    joined = joined.withColumn("_left", without(F.when(cut, data), "starts", "ends", "word_starts", "word_ends"))
     return joined.withColumns(
         {
             "n_bytes": F.octet_length(text).cast("long"),
-            "n_removed": F.when(cut, F.col("_cut.n_removed")).otherwise(0).cast("long"),
-            "n_spans": F.when(cut, F.col("_cut.n_spans")).otherwise(0).cast("long"),
-            "kept": F.when(cut, F.col("_cut.kept")).otherwise(data),
-            "kept_text": F.when(cut, F.col("_cut.kept_text")).otherwise(text),
+            "n_removed": F.when(cut, F.col("_left.n_removed")).otherwise(0).cast("long"),
+            "n_spans": F.when(cut, F.col("_left.n_spans")).otherwise(0).cast("long"),
+            "kept": F.when(cut, F.col("_left.kept")).otherwise(data),
+            "kept_text": F.when(cut, F.col("_left.kept_text")).otherwise(text),
         }
-    ).drop("_cut", "starts", "ends", "text_key")
+    ).drop("_cut", "_left", "starts", "ends", "word_starts", "word_ends", "text_key")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
