@@ -20,6 +20,8 @@ from tokomart.session import run_folder
 
 #: Passages of so many words are cut where they occur again, even if they are short in bytes.
 PASSAGE_WORDS = 51
+#: Lines are cut from so many occurrences on; rarer ones may come from whole copies, which the next stage drops.
+LINE_REPEATS = 10
 
 
 def _with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
@@ -37,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut lines that many documents repeat, and drop documents that held nothing else."""
-    cut = remove_repeated_lines(docs)
+    cut = remove_repeated_lines(docs, repeats=LINE_REPEATS)
     return _with_text(cut.where("n_removed_lines = 0 or length(text) > 0"), "text", docs.columns)
 
 

@@ -182,6 +182,15 @@ def test_repeated_lines_go(spark):
         assert row.text == (texts[row.doc_id].split("\n")[0] + "\nshort" if cut else texts[row.doc_id])
 
 
+def test_lines_go_from_their_second_occurrence_on(spark):
+    line = "all rights reserved by the owners of this page"  # made up for the test
+    folder = run_folder(spark, "test")
+    texts = [f"first\n{line}", f"{line}!\nsecond", "a line that no other text has\nthird"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    rows = line_dedup.documents_without_repeated_lines(spark, folder).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in rows} == {0: (texts[0], 0), 1: ("second", 1), 2: (texts[2], 0)}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
