@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tokomart.operators.baskets import baskets, item_sets, pair_counts
+from tokomart.operators.lookup import join_small, table_size
 from tokomart.operators.ordered import exact_quantiles, ordered_prefix
 from tokomart.plans import products, sales
 from tokomart.plans.current import read_current
@@ -135,3 +136,13 @@ def test_ordered_prefix_keeps_large_ids_and_null_keys(spark):
         (big + 2, 5, 4, None, 2, 3.0),
         (None, 5, 5, 1.0, 3, 4.0),
     ]
+
+
+def test_content_of_nested_values_counts_before_a_broadcast(spark):
+    small = spark.range(40).select(F.col("id").alias("k"), F.sequence(F.lit(0), F.lit(249_999)).alias("numbers"))
+    rows, size = table_size(small)
+    assert rows == 40 and size > 80_000_000
+    nested = spark.range(10).select(F.array(F.struct(F.lit("x" * 1000).alias("t"))).alias("a"), F.create_map(F.lit("k"), F.lit("y" * 500)).alias("m"), F.lit(b"z" * 300).alias("b"))
+    assert table_size(nested)[1] > 18_000
+    joined = join_small(spark.range(100).select(F.col("id").alias("k")), small, ["k"])
+    assert "broadcast" not in joined._jdf.queryExecution().analyzed().toString().lower()

@@ -12,14 +12,27 @@ BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def table_size(df: DataFrame) -> tuple[int, int]:
-    """Rows and an estimate of the bytes of ``df`` (text by its length, 8 bytes per other value)."""
-    width = F.lit(0)
-    for field in df.schema.fields:
-        if isinstance(field.dataType, T.StringType):
-            width = width + F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)) + 8
+def _width(value: Column, kind: T.DataType) -> Column:
+    """An estimate of the bytes of one value: 8, and the content of text, binary values, arrays, maps and structs."""
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value) + 8
+    elif isinstance(kind, T.StructType):
+        content = sum((_width(value[f.name], f.dataType) for f in kind.fields), F.lit(8))
+    elif isinstance(kind, T.ArrayType):
+        if not isinstance(kind.elementType, (T.StringType, T.BinaryType, T.StructType, T.ArrayType, T.MapType)):
+            content = 8 * F.size(value) + 16
         else:
-            width = width + 8
+            content = F.aggregate(value, F.lit(16).cast("long"), lambda total, x: total + _width(x, kind.elementType).cast("long"))
+    elif isinstance(kind, T.MapType):
+        content = _width(F.map_keys(value), T.ArrayType(kind.keyType)) + _width(F.map_values(value), T.ArrayType(kind.valueType))
+    else:
+        return F.lit(8)
+    return F.coalesce(content, F.lit(8))
+
+
+def table_size(df: DataFrame) -> tuple[int, int]:
+    """Rows of ``df`` and an estimate of their bytes, with the whole content of nested values."""
+    width = sum((_width(df[f"`{f.name}`"], f.dataType).cast("long") for f in df.schema.fields), F.lit(0).cast("long"))
     row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(width), F.lit(0))).first()
     return int(row[0]), int(row[1])
 
