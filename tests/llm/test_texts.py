@@ -225,3 +225,14 @@ def test_lines_with_changed_words_are_linked_by_edits_only(spark):
 @pytest.mark.parametrize("operator", [exact_dedup.find_duplicates, shingle_join.near_duplicate_groups, repeated_passages.remove_repeated_passages, line_dedup.remove_repeated_lines])
 def test_no_documents(no_docs, operator):
     assert operator(no_docs).collect() == []
+
+
+@pytest.mark.parametrize("operator", [repeated_passages.remove_repeated_passages, line_dedup.remove_repeated_lines])
+def test_columns_of_any_name_stay(docs, operator):
+    names = ["starts", "ends", "cut", "left", "text_key", "row", "doc", "stays", "n_gone", "kept", "a.b"]
+    wide = docs.select("doc_id", "text", *[F.lit(i).alias(c) for i, c in enumerate(names)])
+    found = operator(wide)
+    assert found.columns[: len(wide.columns)] == wide.columns
+    replaced = {"kept"} if operator is repeated_passages.remove_repeated_passages else set()
+    for row in found.take(5):
+        assert all(row[c] == i for i, c in enumerate(names) if c not in replaced)

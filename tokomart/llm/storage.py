@@ -1,8 +1,12 @@
-"""Files that tasks write and read themselves, in folders all executors share."""
+"""Rows that pass through an operator whole, and files in folders all executors share."""
 
 from __future__ import annotations
 
+import re
+
 from pyarrow import fs
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def shared_files(uri: str) -> tuple[fs.FileSystem, str]:
@@ -10,6 +14,13 @@ def shared_files(uri: str) -> tuple[fs.FileSystem, str]:
 
     Accepts plain paths, Hadoop's ``file:/path`` and full URIs.
     """
+    uri = re.sub("^s3[an]://", "s3://", uri)  # Hadoop's names for the same store
     if "://" in uri:
         return fs.FileSystem.from_uri(uri)
     return fs.LocalFileSystem(), uri.removeprefix("file:")
+
+
+def with_results(rows: DataFrame, columns: list[str], results: dict[str, Column]) -> DataFrame:
+    """The ``columns`` kept in the struct ``row``, with ``results`` in place of those of the same name or after them."""
+    kept = [results.get(c, F.col(f"row.`{c}`")).alias(c) for c in columns]
+    return rows.select(kept + [value.alias(c) for c, value in results.items() if c not in columns])
