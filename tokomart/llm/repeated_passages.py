@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokomart.llm.storage import with_results
 from tokomart.operators.lookup import fits_broadcast
 from tokomart.session import run_folder
 
@@ -30,7 +31,7 @@ ANCHOR = 32
 #: Bytes of the code that stands for a word.
 CODE = 4
 #: Words whose code a worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 #: Bytes hashed at once; longer texts are taken in overlapping parts.
 PART = 1 << 20
 #: Windows compared together, in texts.
@@ -246,30 +247,33 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, words: int |
     character, which ``kept_text`` lacks.  Null texts are empty.  Rows that are equal in ``doc_id`` and
     text are one document.
     """
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    data = text.cast("binary")
-    keyed = docs.withColumn("text_key", F.xxhash64("doc_id", text))
-    spans = repeated_spans(keyed.select("text_key", text.alias("text")), window)
+    spark, text = docs.sparkSession, F.coalesce(F.col("text").cast("string"), F.lit(""))
+    # the input row stays in a column of its own, so that its names don't matter
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", text).alias("text_key"), text.alias("text"))
+    spans = repeated_spans(keyed.select("text_key", "text"), window)
     if words is None:
         nowhere = F.lit(None).cast("array<int>")
         spans = spans.withColumns({"word_starts": nowhere, "word_ends": nowhere})
     else:
-        codes = F.pandas_udf(_word_codes, "binary", F.PandasUDFType.SCALAR_ITER)
-        by_words = repeated_spans(keyed.select("text_key", codes(data).alias("text")), words * CODE)
+        codes, folder = F.pandas_udf(_word_codes, "binary", F.PandasUDFType.SCALAR_ITER), run_folder(spark, "word_codes")
+        keyed.select("text_key", codes(F.col("text").cast("binary")).alias("text")).write.parquet(folder)
+        by_words = repeated_spans(spark.read.parquet(folder), words * CODE)
         spans = spans.join(by_words.withColumnsRenamed({"starts": "word_starts", "ends": "word_ends"}), "text_key", "full")
-    joined = keyed.join(_sized(spans.withColumn("_cut", F.lit(True)).checkpoint()), "text_key", "left")
-    cut = F.col("_cut").isNotNull()
+    joined = keyed.join(_sized(spans.withColumn("cut", F.lit(True)).checkpoint()), "text_key", "left")
+    cut, data = F.col("cut").isNotNull(), F.col("text").cast("binary")
     without = F.pandas_udf(_without, "n_removed long, n_spans long, kept binary, kept_text string")
-    joined = joined.withColumn("_left", without(F.when(cut, data), "starts", "ends", "word_starts", "word_ends"))
-    return joined.withColumns(
+    joined = joined.withColumn("left", without(F.when(cut, data), "starts", "ends", "word_starts", "word_ends"))
+    return with_results(
+        joined,
+        docs.columns,
         {
-            "n_bytes": F.octet_length(text).cast("long"),
-            "n_removed": F.when(cut, F.col("_left.n_removed")).otherwise(0).cast("long"),
-            "n_spans": F.when(cut, F.col("_left.n_spans")).otherwise(0).cast("long"),
-            "kept": F.when(cut, F.col("_left.kept")).otherwise(data),
-            "kept_text": F.when(cut, F.col("_left.kept_text")).otherwise(text),
-        }
-    ).drop("_cut", "_left", "starts", "ends", "word_starts", "word_ends", "text_key")
+            "n_bytes": F.octet_length("text").cast("long"),
+            "n_removed": F.when(cut, F.col("left.n_removed")).otherwise(0).cast("long"),
+            "n_spans": F.when(cut, F.col("left.n_spans")).otherwise(0).cast("long"),
+            "kept": F.when(cut, F.col("left.kept")).otherwise(data),
+            "kept_text": F.when(cut, F.col("left.kept_text")).otherwise(F.col("text")),
+        },
+    )
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
