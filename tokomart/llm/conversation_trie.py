@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -66,16 +67,18 @@ def find_exits(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     node, 0 if nothing is.  ``inside`` is null for a path that leaves at a node.
     """
     filed = _sized(nodes.select("key", F.col("name").alias("found"), F.col("top").alias("found_top"), F.col("depth").alias("found_depth")))
-    longest = paths.agg(F.max(F.size("path"))).first()[0] or 0
-    found = paths.withColumn("high", F.size("path"))
-    for _ in range(longest.bit_length()):
+    found, looking = [], paths.withColumn("high", F.size("path"))
+    while not found or looking.take(1):
         probe = F.when(F.col("low") < F.col("high"), _handle(F.col("low"), F.col("high")))
-        found = found.withColumn("probe", probe).withColumn("key", F.get("path", F.col("probe") - 1)).join(filed, "key", "left")
+        looking = looking.withColumn("probe", probe).withColumn("key", F.get("path", F.col("probe") - 1)).join(filed, "key", "left")
         passed = F.coalesce(F.get("path", F.col("found_depth") - 1) == F.col("found"), F.lit(False))
         # the path leaves inside the edge of a node that it does not pass
         low = F.when(passed, F.col("found_depth")).otherwise(F.coalesce("found_top", "low"))
         high = F.when(passed, F.col("high")).otherwise(F.coalesce("found_top", F.col("probe") - 1, "high"))
-        found = found.withColumns({"low": low, "high": high}).drop("key", "probe", "found", "found_top", "found_depth")
+        looking = looking.withColumns({"low": low, "high": high}).drop("key", "probe", "found", "found_top", "found_depth").checkpoint()
+        found.append(looking.where("low >= high"))
+        looking = looking.where("low < high")
+    found = reduce(DataFrame.union, found)
     branches = nodes.select(F.get("edge", F.lit(0)).alias("branch"), F.col("name").alias("inside"), "edge")
     found = found.withColumn("branch", F.get("path", F.col("low"))).join(_sized(branches), "branch", "left")
     common = F.size(F.array_intersect(F.slice("path", F.col("low") + 1, F.greatest(F.size("edge"), F.lit(0))), "edge"))
