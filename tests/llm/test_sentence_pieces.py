@@ -34,9 +34,10 @@ def test_merge_rounds_give_the_library_ids(model, library):
 
 def test_any_ids_decode_as_in_the_library(model, library):
     pieces, rng = sentence_pieces.PieceModel(model), random.Random(12)
-    for _ in range(1000):  # mostly bytes, so that many do not decode
-        ids = [rng.randint(3, 290) if rng.random() < 0.7 else rng.randint(259, 31_999) for _ in range(rng.randint(0, 9))]
-        assert pieces.decode(ids) == library.decode(ids)
+    # mostly bytes, so that many do not decode
+    texts = [[rng.randint(3, 290) if rng.random() < 0.7 else rng.randint(259, 31_999) for _ in range(rng.randint(0, 9))] for _ in range(1000)]
+    bounds = np.cumsum([0] + [len(ids) for ids in texts])
+    assert pieces.decode(np.concatenate(texts).astype(int), bounds) == [library.decode(ids) for ids in texts]
 
 
 def test_documents_survive_the_round_trip(docs, texts, model, library):

@@ -15,15 +15,17 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
-#: Distinct words a worker remembers before it starts anew: about 40 MB.
-REMEMBERED_WORDS = 150_000
+#: Distinct words a worker remembers before it starts anew: about 80 MB.
+REMEMBERED_WORDS = 400_000
 #: Texts encoded together.
 TEXTS = 500
+_UNDECODED = re.compile("[\udc80-\udcff]")
 #: The rank of a pair that cannot merge.
 NEVER = np.iinfo(np.int32).max
 
@@ -52,9 +54,10 @@ class PieceModel:
         for i in byte_ids:
             self.byte_ids[int(library.id_to_piece(i)[3:5], 16)] = i
         self.bytes = [b"" if i in special else library.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        self.spaced = {i for piece, i in self.piece_ids.items() if piece[0] == SPACE}
         for byte, i in enumerate(self.byte_ids.tolist()):
             self.bytes[i] = bytes([byte])
+        self.sizes, self.spaced = np.array([len(b) for b in self.bytes]), np.zeros(len(self.bytes), dtype=np.int64)
+        self.spaced[[i for piece, i in self.piece_ids.items() if piece[0] == SPACE]] = 1
         self._rank_pairs()
         self._find_word_ends()
         self.known: dict[str, bytes] = {}
@@ -93,30 +96,29 @@ class PieceModel:
             pattern = f"{SPACE}{{{most}}}(?={SPACE}{{{most}}})|{pattern}"
         self.words = re.compile(pattern)
 
-    def _pairs(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and result of each symbol and its right neighbour in the same word."""
-        rank, merged = np.full(len(symbols), NEVER, dtype=np.int32), np.zeros(len(symbols), dtype=np.int64)
-        pairs = np.flatnonzero((word[1:] == word[:-1]) & (symbols[1:] >= 0) & (symbols[:-1] >= 0))
-        key = symbols[pairs] * len(self.bytes) + symbols[pairs + 1]
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        found = self.keys[at] == key
-        rank[pairs[found]], merged[pairs[found]] = self.ranks[at[found]], self.merged[at[found]]
-        return rank, merged
+    def _rank(self, symbols: np.ndarray, word: np.ndarray, rank: np.ndarray, merged: np.ndarray, at: np.ndarray) -> None:
+        """Look up the symbols ``at`` with their right neighbours, and note each pair's rank and result."""
+        rank[at] = NEVER
+        at = at[(word[at] == word[at + 1]) & (symbols[at] >= 0) & (symbols[at + 1] >= 0)]
+        key = symbols[at] * len(self.bytes) + symbols[at + 1]
+        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        found = self.keys[place] == key
+        at, place = at[found], place[found]
+        rank[at], merged[at] = self.ranks[place], self.merged[place]
 
     def merge_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as little-endian 32-bit integers."""
         text = "".join(words)
-        points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.int64)
+        distinct, at = np.unique(np.frombuffer(text.encode("utf-32-le"), dtype="<u4"), return_inverse=True)
         # characters without a piece are kept as negative numbers until their bytes are written
-        distinct, at = np.unique(points, return_inverse=True)
         symbols = np.array([self.piece_ids.get(chr(c), -c - 1) for c in distinct.tolist()], dtype=np.int64)[at]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        rank, merged = np.full(len(symbols), NEVER, dtype=np.int32), np.zeros(len(symbols), dtype=np.int64)
+        self._rank(symbols, word, rank, merged, np.arange(len(symbols) - 1))
         done = []
         while len(symbols):
-            rank, merged = self._pairs(symbols, word)
             starts = np.flatnonzero(np.diff(word, prepend=-1))
-            sizes = np.diff(starts, append=len(word))
-            best = np.repeat(np.minimum.reduceat(rank, starts), sizes)
+            best = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(word)))
             left = best < NEVER
             done.append((word[~left], symbols[~left]))
             hits = np.flatnonzero(left & (rank == best))
@@ -131,7 +133,11 @@ class PieceModel:
             hits = hits[first | ~wait[word[hits]]]
             symbols[hits] = merged[hits]
             left[hits + 1] = False
-            symbols, word = symbols[left], word[left]
+            moved = np.cumsum(left)[hits] - 1
+            symbols, word, rank, merged = symbols[left], word[left], rank[left], merged[left]
+            changed = np.concatenate([moved, moved - 1])
+            rank[moved] = NEVER
+            self._rank(symbols, word, rank, merged, changed[(changed >= 0) & (changed < len(symbols) - 1)])
         if not done:
             return []
         word, symbols = (np.concatenate(parts) for parts in zip(*done))
@@ -162,12 +168,18 @@ class PieceModel:
         self.known.update(zip(new, self.merge_words(new)))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``, without the space put before every text; each undecodable byte is U+FFFD."""
-        text = b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "surrogateescape")
-        if ids and ids[0] in self.spaced:
-            text = text[1:]
-        return re.sub("[\udc80-\udcff]", "�", text)
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The texts of ``ids``, each from one bound to the next, without the space put before every text.
+
+        Each undecodable byte becomes U+FFFD.
+        """
+        data = b"".join(map(self.bytes.__getitem__, ids.tolist()))
+        ends = np.concatenate([[0], np.cumsum(self.sizes[ids])])[bounds]
+        filled = bounds[:-1] < bounds[1:]
+        ends, starts = ends[1:], ends[:-1].copy()
+        starts[filled] += self.spaced[ids[bounds[:-1][filled]]]
+        texts = [data[a:b].decode("utf-8", "surrogateescape") for a, b in zip(starts.tolist(), ends.tolist())]
+        return [t if t.isascii() else _UNDECODED.sub("\ufffd", t) for t in texts]
 
 
 @lru_cache(maxsize=1)
@@ -205,7 +217,9 @@ def decode_texts(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for begin in range(0, batch.num_rows, TEXTS):
                 rows = batch.slice(begin, TEXTS)
-                texts = [pieces.decode(ids or []) for ids in rows.column(1).to_pylist()]
+                lists = rows.column(1).fill_null([])
+                bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+                texts = pieces.decode(lists.flatten().to_numpy(), bounds)
                 yield pa.record_batch([*rows.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded string")
