@@ -33,15 +33,20 @@ def read_csv_export(
     path: str,
     numeric_types: Mapping[str, T.DataType] = NUMERIC_TYPES,
     with_position: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Reads headed CSV files; missing tokens become null, numbers are cast by name.
 
     A number that does not parse fails the job (ANSI cast) rather than
     becoming null silently.  With ``with_position`` a 1-based ``row_pos``
-    numbers the data rows in file order (files in path order).
+    numbers the data rows in file order (files in path order).  With
+    ``multi_line`` a quoted field may hold line breaks and still belongs to one
+    record.  Each file is then read by one task, so a large export should come
+    as several files.
     """
+    reader = spark.read.option("multiLine", True).option("lineSep", "\n") if multi_line else spark.read
     text = (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("escape", '"')
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
@@ -92,13 +97,29 @@ def with_row_positions(df: DataFrame) -> DataFrame:
     return joined.select(*df.columns, pos.alias("row_pos"))
 
 
+#: Stands for a field without any text or quotes while a file is read; no text holds it.
+_NOTHING = "\0nothing\0"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrites a folder of headed CSV files; text is written untrimmed."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    """Overwrites a folder of headed CSV files; text is written untrimmed.
+
+    Null is an empty field and empty text a quoted one.  In a table of one
+    column null is quoted too, because readers skip blank lines.
+    """
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"').option("lineSep", "\n")
+    writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    if len(df.columns) == 1:
+        writer = writer.option("nullValue", '""')
+    writer.csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads what :func:`write_csv` wrote, with its types, line breaks, and null apart from empty text.
+
+    A value that doesn't fit its type fails the job.
+    """
+    reader = spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).option("lineSep", "\n")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("mode", "FAILFAST")
+    one = len(schema) == 1
+    return reader.option("nullValue", "" if one else _NOTHING).option("emptyValue", "").csv(path)

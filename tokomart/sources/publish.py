@@ -13,11 +13,14 @@ the same code works on HDFS, cloud object stores and local disks.
 from __future__ import annotations
 
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tokomart.sources.csv import read_written_csv, write_csv
 
 COMMIT_DIR = "_commits"
 COMMIT_SCHEMA = "tables array<string>, version string"
@@ -49,18 +52,23 @@ def latest_version(spark: SparkSession, root: str, table: str | None = None) ->
     return versions[-1] if versions else None
 
 
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Reads ``table`` from the newest committed version that holds it."""
+def read_published(spark: SparkSession, root: str, table: str, csv_schema: T.StructType | None = None) -> DataFrame:
+    """Reads ``table`` from the newest committed version that holds it; a table published as CSV needs its schema."""
     version = latest_version(spark, root, table)
     if version is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{root}/v={version}/{table}")
+    path = f"{root}/v={version}/{table}"
+    return spark.read.parquet(path) if csv_schema is None else read_written_csv(spark, path, csv_schema)
 
 
 class Publisher:
-    """Writes tables into one new version and commits them together."""
+    """Writes tables into one new version and commits them together.
+
+    With ``as_csv`` they are headed CSV files instead of Parquet.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, version: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, version: str | None = None, as_csv: bool = False):
+        self.as_csv = as_csv
         self.spark = spark
         self.root = root.rstrip("/")
         self.version = version or f"{time.time_ns():020d}"
@@ -76,6 +84,12 @@ class Publisher:
     def write(self, table: str, df: DataFrame, partition_by: Iterable[str] = ()) -> DataFrame:
         """Writes one table of this version and returns it read back from storage."""
         # A version folder belongs to one run; a replay of the same run rewrites it.
+        if self.as_csv:
+            if partition_by:
+                raise ValueError("a table published as CSV is not partitioned")
+            write_csv(df, self.path(table))
+            self.tables.append(table)
+            return read_written_csv(self.spark, self.path(table), df.schema)
         writer = df.write.mode("overwrite")
         cols = list(partition_by)
         if cols:
@@ -84,9 +98,6 @@ class Publisher:
         self.tables.append(table)
         return self.spark.read.parquet(self.path(table))
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        return {name: self.write(name, df) for name, df in tables.items()}
-
     def commit(self, tables: Iterable[str] | None = None) -> str:
         """Makes this version the one readers see, for all its tables or for ``tables`` only."""
         record = self.spark.createDataFrame([(self.tables if tables is None else list(tables),)], "tables array<string>")
