@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokomart.operators.lookup import fits_broadcast
+from tokomart.llm.storage import saved
 
 #: The name of the node without turns.
 ROOT = 0
@@ -56,17 +56,13 @@ def _filed(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("key", F.get("edge", _handle(F.col("top"), F.col("depth")) - F.col("top") - 1))
 
 
-def _sized(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
-
-
 def find_exits(nodes: DataFrame, paths: DataFrame) -> DataFrame:
     """Add where each path leaves the trie: ``stop``, its turns in common with it, and ``inside``, the node whose edge it leaves.
 
     ``paths`` has ``path`` and ``low``, a depth at which it is known to pass a
     node, 0 if nothing is.  ``inside`` is null for a path that leaves at a node.
     """
-    filed = _sized(nodes.select("key", F.col("name").alias("found"), F.col("top").alias("found_top"), F.col("depth").alias("found_depth")))
+    filed = nodes.select("key", F.col("name").alias("found"), F.col("top").alias("found_top"), F.col("depth").alias("found_depth"))
     found, looking = [], paths.withColumn("high", F.size("path"))
     while not found or looking.take(1):
         probe = F.when(F.col("low") < F.col("high"), _handle(F.col("low"), F.col("high")))
@@ -75,12 +71,12 @@ def find_exits(nodes: DataFrame, paths: DataFrame) -> DataFrame:
         # the path leaves inside the edge of a node that it does not pass
         low = F.when(passed, F.col("found_depth")).otherwise(F.coalesce("found_top", "low"))
         high = F.when(passed, F.col("high")).otherwise(F.coalesce("found_top", F.col("probe") - 1, "high"))
-        looking = looking.withColumns({"low": low, "high": high}).drop("key", "probe", "found", "found_top", "found_depth").checkpoint()
+        looking = looking.withColumns({"low": low, "high": high}).drop("key", "probe", "found", "found_top", "found_depth").transform(saved)
         found.append(looking.where("low >= high"))
         looking = looking.where("low < high")
     found = reduce(DataFrame.union, found)
     branches = nodes.select(F.get("edge", F.lit(0)).alias("branch"), F.col("name").alias("inside"), "edge")
-    found = found.withColumn("branch", F.get("path", F.col("low"))).join(_sized(branches), "branch", "left")
+    found = found.withColumn("branch", F.get("path", F.col("low"))).join(branches, "branch", "left")
     common = F.size(F.array_intersect(F.slice("path", F.col("low") + 1, F.greatest(F.size("edge"), F.lit(0))), "edge"))
     return found.withColumn("stop", F.col("low") + F.when(F.col("inside").isNull(), 0).otherwise(common)).drop("branch", "edge", "low", "high")
 
@@ -114,9 +110,9 @@ def insert_paths(nodes: DataFrame | None, paths: DataFrame) -> DataFrame:
     nodes = spark.createDataFrame([], _NODE) if nodes is None else nodes
     end = F.element_at("path", -1)
     waiting = paths.where(F.size("path") > 0).groupBy(end.alias("end")).agg(F.any_value("path").alias("path"), F.any_value("chars").alias("chars"))
-    waiting = waiting.withColumn("low", F.lit(0)).checkpoint()
+    waiting = waiting.withColumn("low", F.lit(0)).transform(saved)
     while waiting.take(1):
-        exits = find_exits(nodes, waiting).withColumn("next", F.get("path", F.col("stop"))).checkpoint()
+        exits = find_exits(nodes, waiting).withColumn("next", F.get("path", F.col("stop"))).transform(saved)
         leaf = F.min_by(F.struct("end", "path", "chars", "stop"), F.xxhash64("end")).alias("leaf")
         leaves = exits.where("next is not null").groupBy("next").agg(leaf).select("leaf.*")
         size = F.size("path") - F.col("stop")
@@ -128,9 +124,9 @@ def insert_paths(nodes: DataFrame | None, paths: DataFrame) -> DataFrame:
             F.slice("path", F.col("stop") + 1, size).alias("edge"),
             F.slice("chars", F.col("stop") + 1, size + 1).alias("chars"),
         )
-        nodes = _filed(_split(nodes, exits).unionByName(leaves)).checkpoint()
+        nodes = _filed(_split(nodes, exits).unionByName(leaves)).transform(saved)
         placed = nodes.select(F.col("name").alias("end"))
-        waiting = exits.where("next is not null").join(placed, "end", "left_anti").select("end", "path", "chars", F.col("stop").alias("low")).checkpoint()
+        waiting = exits.where("next is not null").join(placed, "end", "left_anti").select("end", "path", "chars", F.col("stop").alias("low")).transform(saved)
     return nodes
 
 
@@ -139,14 +135,14 @@ def _ancestors(nodes: DataFrame) -> DataFrame:
 
     There are at most as many rows as the inserted paths have turns, twice over.
     """
-    way = reached = nodes.select("name", F.col("parent").alias("above")).checkpoint()
+    way = reached = nodes.select("name", F.col("parent").alias("above")).transform(saved)
     while True:
         way = way.where(F.col("above") != ROOT).withColumnRenamed("above", "via")
         if not way.take(1):
             return reached
         onward = [df.select(F.col("name").alias("via"), "above") for df in (reached, way.withColumnRenamed("via", "above"))]
-        reached = reached.union(way.join(onward[0], "via").select("name", "above")).checkpoint()
-        way = way.join(onward[1], "via").select("name", "above").checkpoint()
+        reached = reached.union(way.join(onward[0], "via").select("name", "above")).transform(saved)
+        way = way.join(onward[1], "via").select("name", "above").transform(saved)
 
 
 def _member_digests(members: DataFrame) -> DataFrame:
@@ -200,22 +196,22 @@ def shared_openings(turns: DataFrame, conv_ids: DataFrame | None = None) -> Data
     if conv_ids is not None:
         known = conv_ids.select(F.col("conv_id").cast("long")).where("conv_id is not null").distinct()
         members = known.join(members, "conv_id", "left")
-    members = members.withColumn("name", F.coalesce(F.try_element_at("path", F.lit(-1)), F.lit(ROOT).cast("long"))).checkpoint()
+    members = members.withColumn("name", F.coalesce(F.try_element_at("path", F.lit(-1)), F.lit(ROOT).cast("long"))).transform(saved)
     nodes = insert_paths(None, members)
     above = _ancestors(nodes)
     children = nodes.groupBy(F.col("parent").alias("name")).agg(F.count("*").alias("n_children"))
     own = members.groupBy("name").agg(F.count("*").alias("own"), F.min("conv_id").alias("least"))
     root = turns.sparkSession.createDataFrame([(ROOT,)], "name long")
     names = nodes.select("name").union(root)
-    own = names.join(own, "name", "left").join(children, "name", "left").select("name", "own", "least", F.coalesce("n_children", F.lit(0)).alias("n_children")).checkpoint()
+    own = names.join(own, "name", "left").join(children, "name", "left").select("name", "own", "least", F.coalesce("n_children", F.lit(0)).alias("n_children")).transform(saved)
     below = above.union(names.select("name", F.col("name").alias("above"))).join(own, "name")
     leaf = F.when(F.col("n_children") == 0, 1).otherwise(0)
-    totals = below.groupBy(F.col("above").alias("name")).agg(F.sum("own").alias("n_convs"), F.min("least").alias("conv_id"), F.sum(leaf).alias("n_leaves")).checkpoint()
+    totals = below.groupBy(F.col("above").alias("name")).agg(F.sum("own").alias("n_convs"), F.min("least").alias("conv_id"), F.sum(leaf).alias("n_leaves")).transform(saved)
     length = F.element_at("chars", -1) - F.element_at("chars", 1)
-    saved = nodes.join(totals, "name").select("name", ((F.col("n_convs") - 1) * length).alias("saved"))
-    saved = above.join(saved, "name").groupBy(F.col("above").alias("name")).agg(F.sum("saved").alias("below"))
-    totals = totals.join(own.select("name", "n_children"), "name").join(saved, "name", "left").withColumn("below", F.coalesce("below", F.lit(0)))
-    totals = totals.join(_member_digests(members), "name", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.lit(NOBODY))).checkpoint()
+    gained = nodes.join(totals, "name").select("name", ((F.col("n_convs") - 1) * length).alias("gained"))
+    gained = above.join(gained, "name").groupBy(F.col("above").alias("name")).agg(F.sum("gained").alias("below"))
+    totals = totals.join(own.select("name", "n_children"), "name").join(gained, "name", "left").withColumn("below", F.coalesce("below", F.lit(0)))
+    totals = totals.join(_member_digests(members), "name", "left").withColumn("ends_sha256", F.coalesce("ends_sha256", F.lit(NOBODY))).transform(saved)
     # every turn on an edge is a sequence of its own
     parents = totals.select(F.col("name").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     steps = nodes.join(totals, "name").join(parents, "parent").select("*", F.posexplode("edge").alias("i", "_"))
