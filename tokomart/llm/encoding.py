@@ -19,7 +19,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words a worker remembers; later ones are encoded once for every 256 texts.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 #: Before a word's own space, and around a single line break between words.
 WORD_START = r"(?= \S)|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)"
