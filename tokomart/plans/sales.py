@@ -78,6 +78,47 @@ def city_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(read_current(spark, data_dir, ["transaction_id", "transaction_date", "total_amount", "city"]))
 
 
+def backtest(cur: DataFrame, horizon: int = 3, earlier: int = 5) -> DataFrame:
+    """Errors of each city's trend line on the months after it, and of repeating the last month.
+
+    Every month with at least ``earlier`` months before it is an origin: the
+    line is fitted to the totals up to it and predicts the next ``horizon``
+    months.  Windows run over the monthly totals, never over purchases.
+    """
+    totals = monthly_city_totals(cur).where(F.col("city").isNotNull() & F.col("total_amount").isNotNull())
+    by_month = Window.partitionBy("city").orderBy("m")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slope = F.regr_slope("total_amount", "m").over(so_far)
+    ahead = F.array(
+        *[
+            F.struct(F.lit(h).alias("horizon"), F.max("total_amount").over(by_month.rangeBetween(h, h)).alias("actual"))
+            for h in range(1, horizon + 1)
+        ]
+    )
+    origins = totals.select(
+        "city",
+        "m",
+        "total_amount",
+        F.count(F.lit(1)).over(so_far).alias("_months"),
+        slope.alias("_slope"),
+        F.avg("total_amount").over(so_far).alias("_mean"),
+        F.avg("m").over(so_far).alias("_middle"),
+        ahead.alias("_ahead"),
+    ).where(F.col("_months") > earlier)
+    tried = origins.select("*", F.inline("_ahead")).where(F.col("actual").isNotNull())
+    predicted = F.col("_mean") + F.col("_slope") * (F.col("m") + F.col("horizon") - F.col("_middle"))
+    return tried.groupBy("city", "horizon").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(F.abs(predicted - F.col("actual"))).alias("trend_error"),
+        F.avg(F.abs(F.col("total_amount") - F.col("actual"))).alias("repeat_error"),
+    )
+
+
+def sales_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each city's sales forecast was off on months it had not seen."""
+    return backtest(read_current(spark, data_dir, ["transaction_id", "transaction_date", "total_amount", "city"]))
+
+
 def city_shares(cur: DataFrame) -> DataFrame:
     per = cur.groupBy("city").agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("total_amount"))
     everything = Window.partitionBy()
@@ -381,6 +422,16 @@ SELECT city, printf('%04d-%02d', h.m // 12, h.m % 12 + 1) AS year_month, s * 12
 FROM f, h
 """
 
+SALES_FORECAST_BACKTEST_SQL = STAGED_LINES_SQL + """
+, t AS (SELECT city, year(transaction_date) * 12 + month(transaction_date) - 1 AS m, SUM(total_amount) AS y
+        FROM cur WHERE city IS NOT NULL GROUP BY ALL HAVING SUM(total_amount) IS NOT NULL)
+, f AS (SELECT o.city, o.m, o.y, regr_slope(p.y, p.m) AS s, AVG(p.y) AS my, AVG(p.m) AS mm
+        FROM t o JOIN t p ON o.city = p.city AND p.m <= o.m GROUP BY ALL HAVING COUNT(*) >= 6)
+SELECT f.city, CAST(a.m - f.m AS INTEGER) AS horizon, COUNT(*) AS forecasts,
+       AVG(abs(my + s * (a.m - mm) - a.y)) AS trend_error, AVG(abs(f.y - a.y)) AS repeat_error
+FROM f JOIN t a ON f.city = a.city AND a.m BETWEEN f.m + 1 AND f.m + 3 GROUP BY ALL
+"""
+
 CITY_SHARE_OF_SALES_SQL = STAGED_LINES_SQL + """
 , t AS (SELECT city, COALESCE(SUM(total_amount), 0) AS total_amount FROM cur GROUP BY city)
 SELECT city, total_amount, total_amount / SUM(total_amount) OVER () AS share,
