@@ -80,9 +80,11 @@ def build_fact(mart: str, valid: DataFrame, published: dict[str, DataFrame]) ->
     )
 
 
-def publish_mart(spark: SparkSession, mart: str, staged: DataFrame, mart_root: str) -> dict[str, DataFrame]:
-    """Builds one mart from staged lines and publishes its tables together."""
-    publisher = Publisher(spark, mart_root)
+def publish_mart(
+    spark: SparkSession, mart: str, staged: DataFrame, mart_root: str, publisher: Publisher | None = None
+) -> dict[str, DataFrame]:
+    """Builds one mart from staged lines and publishes its tables together (through ``publisher``, if given)."""
+    publisher = publisher or Publisher(spark, mart_root)
     publisher.write("quarantine", quarantined(staged, _date_rule()))
     valid = valid_lines(staged)
     built = dims.build_dimensions(valid, MART_DIMENSIONS[mart])
