@@ -7,13 +7,14 @@ reader trims nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tokomart.functions.text import null_missing
+from tokomart.operators.lookup import join_small
 from tokomart.session import checkpoint_root
 
 # Types of the numeric export columns; every other column stays text.
@@ -101,13 +102,51 @@ def with_row_positions(df: DataFrame) -> DataFrame:
 _NOTHING = "\0nothing\0"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrites a folder of headed CSV files; text is written untrimmed.
+def read_csv_by_header(
+    spark: SparkSession, path: str, columns: Sequence[str], folder_column: str, max_fields: int = 64
+) -> DataFrame:
+    """Reads CSV files whose headers differ, matching fields to ``columns`` by name.
+
+    The files lie in folders ``<folder_column>=<value>``.  Every file's first
+    record names its fields; a column that it lacks is null.  ``record_no``
+    counts the file's other records from 1.  Values are text, and quoted ones
+    may hold line breaks, so each file is read by one task.  All files are
+    read in one pass, whatever their headers; one with more than
+    ``max_fields`` columns fails the job.
+    """
+    checkpoint_root(spark)
+    fields = [f"_c{i}" for i in range(max_fields + 1)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, folder_column]))
+    reader = reader.option("header", False).option("escape", '"').option("multiLine", True).option("lineSep", "\n")
+    reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    records = reader.csv(path).select(
+        folder_column,
+        F.array(*fields).alias("_fields"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.monotonically_increasing_id().alias("_id"),
+    ).checkpoint(eager=True)
+    headers = records.groupBy("_file").agg(F.min("_id").alias("_first"), F.min_by("_fields", "_id").alias("_names"))
+    too_many = F.get("_names", F.lit(max_fields)).isNotNull()
+    message = F.concat(F.lit(f"more than {max_fields} columns in "), F.col("_file"))
+    places = [
+        F.when(too_many, F.raise_error(message).cast("int")).otherwise(F.array_position("_names", name).cast("int") - 1).alias(f"_at_{name}")
+        for name in columns
+    ]
+    placed = join_small(records, headers.select("_file", "_first", *places), ["_file"]).where(F.col("_id") > F.col("_first"))
+    return placed.select(
+        folder_column,
+        (F.col("_id") - F.col("_first")).alias("record_no"),
+        *[F.get("_fields", F.col(f"_at_{name}")).alias(name) for name in columns],
+    )
+
+
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    """Writes a folder of headed CSV files, replacing it unless ``mode`` says otherwise; text is written untrimmed.
 
     Null is an empty field and empty text a quoted one.  In a table of one
     column null is quoted too, because readers skip blank lines.
     """
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"').option("lineSep", "\n")
+    writer = df.write.mode(mode).partitionBy(*partition_by).option("header", True).option("escape", '"').option("lineSep", "\n")
     writer = writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if len(df.columns) == 1:
         writer = writer.option("nullValue", '""')
