@@ -166,9 +166,10 @@ def test_failed_daily_jobs_publish_nothing_and_are_logged(spark, small_dir, scra
     monkeypatch.setattr(marts, "build_fact", only_payment)
     with pytest.raises(RuntimeError, match="2 job"):
         marts.refresh_all(spark, raw, f"{scratch}/one", f"{scratch}/log")
-    dimensions = f"{scratch}/one/dimensions"
-    assert read_published(spark, dimensions, "dim_coupon").count() > 0
-    assert latest_version(spark, dimensions, "dim_city") is None
+    published = f"{scratch}/one/marts"
+    assert read_published(spark, published, "dim_coupon").count() > 0
+    assert read_published(spark, published, "fact_payment").count() > 0
+    assert latest_version(spark, published, "dim_city") is None
     assert statuses(f"{scratch}/log") == {
         ("sales_mart", "failed"), ("payment_mart", "succeeded"), ("shipping_mart", "failed"), ("records_refresh", "succeeded")
     }

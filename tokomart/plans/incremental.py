@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokomart.operators import dimensions as dims
-from tokomart.operators.lines import staged_lines, valid_lines
+from tokomart.operators.lines import valid_lines
 from tokomart.operators.lookup import attach_key
 from tokomart.functions import date_key
 from tokomart.plans.marts import SALES_MART_SQL
 from tokomart.plans.runlog import append_run, job_mark, read_log, seed_log
+from tokomart.plans.staging import stage_for_run
 from tokomart.schema import FACT_SALES_COLUMNS
 from tokomart.session import run_folder
 from tokomart.sources.export import read_export, read_table
@@ -88,12 +89,12 @@ def resume_sales_mart(spark: SparkSession, raw: DataFrame, mart_root: str, log_r
     export_date = F.col("export_date")
     if mark is not None and published_dimensions(spark, mart_root) is None:
         # The committed state is missing: restore it from the exports up to the mark.
-        done = valid_lines(staged_lines(raw.where(export_date <= F.lit(mark))))
+        done = valid_lines(stage_for_run(spark, raw.where(export_date <= F.lit(mark))))
         append_lines(spark, done, mart_root)
     todo = raw if mark is None else raw.where(export_date > F.lit(mark))
-    staged = staged_lines(todo)
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     try:
+        staged = stage_for_run(spark, todo)
         through = staged.agg(F.max("export_date")).first()[0] or mark
         if through != mark or mark is None:
             append_lines(spark, valid_lines(staged), mart_root)

@@ -21,7 +21,7 @@ from tokomart.operators.lines import type_lines, valid_lines
 from tokomart.operators.lookup import attach_key
 from tokomart.plans.runlog import append_run, read_log, seed_log
 from tokomart.plans.staging import STAGED_LINES_SQL, quarantined, write_staged
-from tokomart.plans.store import refresh_records
+from tokomart.plans.store import loadable, refresh_records
 from tokomart.schema import FACT_PAYMENT_COLUMNS, FACT_SALES_COLUMNS, FACT_SHIPPING_COLUMNS
 from tokomart.session import run_folder
 from tokomart.sources.export import read_export, read_table
@@ -177,41 +177,45 @@ def refresh_all(
 
     The staged copy and the shared dimensions are written once under
     ``root``.  Each mart then publishes its fact together with the
-    dimensions it uses, and the record store is replaced, so a failing job
-    publishes nothing and leaves the other jobs' tables intact.  Every job
+    dimensions it uses in one commit record, and the record store is
+    replaced, so a failing job publishes nothing and leaves the other jobs'
+    tables intact.  Rows are counted before they are published.  Every job
     runs and is logged even when an earlier one failed; the run then raises.
     If staging or the dimensions fail, every job is logged as failed.
     Returns one row per published table with its row count.
     """
     began = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    dim_publisher = Publisher(spark, f"{root}/dimensions")
+    publisher = Publisher(spark, f"{root}/marts")
     try:
         staged = write_staged(spark, raw, f"{root}/stage")
         through = staged.agg(F.max("export_date")).first()[0]
         valid = valid_lines(staged)
         built = dims.build_dimensions(valid, DIMENSION_BUILDERS)
-        shared = {name: dim_publisher.write(name, df) for name, df in built.items()}
-        dim_publisher.write("quarantine", quarantined(staged, _date_rule()))
+        shared = {name: publisher.write(name, df) for name, df in built.items()}
+        publisher.write("quarantine", quarantined(staged, _date_rule()))
         counts: dict[str, int] = {name: df.count() for name, df in shared.items()}
     except Exception:
         for job in (*MART_FACT, "records_refresh"):
             append_run(spark, log_root, job, "failed", began, None, scheduled_for)
         raise
 
-    def publish_fact(mart: str) -> DataFrame:
-        publisher = Publisher(spark, f"{root}/{mart}")
-        fact = publisher.write(MART_FACT[mart], build_fact(mart, valid, shared))
-        dim_publisher.commit([*MART_DIMENSIONS[mart], "quarantine"])
-        publisher.commit()
-        return fact
+    def publish_fact(mart: str) -> int:
+        rows = publisher.write(MART_FACT[mart], build_fact(mart, valid, shared)).count()
+        publisher.commit([*MART_DIMENSIONS[mart], "quarantine", MART_FACT[mart]])
+        return rows
+
+    def publish_records() -> int:
+        rows = loadable(staged).count()
+        refresh_records(spark, staged, f"{root}/records")
+        return rows
 
     jobs = {mart: (fact_name, lambda m=mart: publish_fact(m)) for mart, fact_name in MART_FACT.items()}
-    jobs["records_refresh"] = ("purchase_records", lambda: refresh_records(spark, staged, f"{root}/records"))
+    jobs["records_refresh"] = ("purchase_records", publish_records)
     failures = []
     for job, (table, run) in jobs.items():
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
-            counts[table] = run().count()
+            counts[table] = run()
         except Exception as exc:  # the other jobs still run; the failure is logged and raised below
             append_run(spark, log_root, job, "failed", started, None, scheduled_for)
             failures.append((job, exc))

@@ -36,6 +36,13 @@ def write_staged(spark: SparkSession, raw: DataFrame, stage_root: str) -> DataFr
     return staged
 
 
+def stage_for_run(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Types and de-duplicates lines once for several steps of one run, in a folder of its own."""
+    folder = run_folder(spark, "staged_lines")
+    staged_lines(raw, keep_raw_date=True).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def read_staged(spark: SparkSession, stage_root: str) -> DataFrame:
     return read_published(spark, stage_root, "staged_purchases")
 

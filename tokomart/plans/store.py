@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tokomart.functions import parse_date_strict
 
-from tokomart.operators.lines import staged_lines, type_lines
-from tokomart.plans.staging import STAGED_LINES_SQL, quarantined
+from tokomart.operators.lines import type_lines
+from tokomart.plans.staging import STAGED_LINES_SQL, quarantined, stage_for_run
 from tokomart.operators.versions import latest_versions
 from tokomart.schema import RECORD_COLUMNS, STAGED_COLUMNS
 from tokomart.session import run_folder
@@ -90,7 +90,7 @@ def refresh_records(spark: SparkSession, staged: DataFrame, store_root: str) ->
 
 def records_refresh(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Rebuilds the record store from the export; returns the new store."""
-    staged = staged_lines(read_export(spark, data_dir), keep_raw_date=True)
+    staged = stage_for_run(spark, read_export(spark, data_dir))
     return refresh_records(spark, staged, store_root or run_folder(spark, "records"))
 
 

@@ -43,7 +43,7 @@ def committed_versions(spark: SparkSession, root: str, table: str | None = None)
         return []
     if table is not None:
         records = records.where(F.array_contains("tables", table))
-    return sorted(r[0] for r in records.select("version").collect())
+    return sorted(r[0] for r in records.select("version").distinct().collect())
 
 
 def latest_version(spark: SparkSession, root: str, table: str | None = None) -> str | None:
