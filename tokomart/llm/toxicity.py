@@ -30,7 +30,7 @@ PENALTY = 1e-3
 #: From this expected severity on, a text counts as toxic.
 REJECT_FROM = 0.5
 #: Words whose feature or weight a worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _EDGES = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 
