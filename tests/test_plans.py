@@ -35,6 +35,12 @@ def test_current_purchases_shuffle_once(spark, small_dir):
     assert text.count("Sort [") == 1
 
 
+def test_lines_are_shuffled_before_copies_are_dropped(spark, small_dir):
+    text = plan(staged_lines(read_export(spark, small_dir)))
+    assert text.count("Exchange") == 1
+    assert "Aggregate" not in text[text.index("Exchange") :]
+
+
 def test_fact_lookups_are_broadcast(spark, small_dir):
     valid = valid_lines(staged_lines(read_export(spark, small_dir)))
     fact = marts.fact_shipping(
