@@ -1,9 +1,10 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
-from tokomart.operators.lines import staged_lines, valid_lines
+from tokomart.operators.lines import staged_lines, type_lines, valid_lines
 from tokomart.operators.versions import current_purchases
-from tokomart.plans import customers, marts, sales, store_reports
+from tokomart.plans import customers, marts, sales, store, store_reports
 from tokomart.sources.export import read_export
+from tokomart.sources.records import read_records
 
 
 def plan(df) -> str:
@@ -41,6 +42,11 @@ def test_lines_are_shuffled_before_copies_are_dropped(spark, small_dir):
     assert "Aggregate" not in text[text.index("Exchange") :]
 
 
+def test_merge_looks_up_newest_lines_once(spark, small_dir):
+    merged = store.merged_records(read_records(spark, small_dir), type_lines(read_export(spark, small_dir)))
+    assert plan(merged).count("max_by(") == plan(current_purchases(read_export(spark, small_dir))).count("max_by(")
+
+
 def test_fact_lookups_are_broadcast(spark, small_dir):
     valid = valid_lines(staged_lines(read_export(spark, small_dir)))
     fact = marts.fact_shipping(

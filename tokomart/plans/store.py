@@ -101,8 +101,10 @@ def merged_records(store: DataFrame, typed: DataFrame) -> DataFrame:
     ``transaction_id``) and one record from the newest loadable line takes
     their place; records of other transactions stay exactly as stored.
     """
-    newest = record_rows(latest_versions(loadable(typed), STAGED_COLUMNS))
-    kept = store.join(newest.select("transaction_id"), "transaction_id", "left_anti")
+    lines = loadable(typed)
+    newest = record_rows(latest_versions(lines, STAGED_COLUMNS))
+    # the ids need not be distinct here, so their newest lines are not looked up a second time
+    kept = store.join(lines.select("transaction_id"), "transaction_id", "left_anti")
     return kept.select(*RECORD_COLUMNS).unionByName(newest.select(*RECORD_COLUMNS))
 
 
