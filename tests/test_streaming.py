@@ -80,6 +80,22 @@ def test_restart_applies_each_batch_once(spark, scratch):
     assert table.where(F.col("transaction_id") == 100).count() == 1
 
 
+def test_a_full_table_needs_no_deltas(spark, scratch):
+    """Written after every batch, the table is all there is to read; with deltas in between it holds the same."""
+    day = dt.date(2024, 7, 1)
+    batches = [[line(i * 10 + j, day, day + dt.timedelta(days=i), tx=100 + i + j) for j in range(3)] for i in range(5)]
+    tables = {}
+    for every in (1, 3):
+        handle = exports.latest_handler(f"{scratch}/every{every}", every)
+        for i, rows in enumerate(batches):
+            handle(type_lines(spark.createDataFrame(rows, EXPORT_SCHEMA)), i)
+        tables[every] = exports.current_table(spark, f"{scratch}/every{every}")
+    assert sorted(map(tuple, tables[1].collect())) == sorted(map(tuple, tables[3].collect()))
+    assert tables[1].count() == 7
+    assert not os.path.exists(f"{scratch}/every1/deltas")
+    assert "Exchange" not in tables[1]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_watermark_stream_restart_matches_one_run(spark, scratch):
     base = dt.date(2024, 6, 1)
     files = []

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -170,12 +172,12 @@ def dropped_late_lines(spark: SparkSession, result_root: str) -> DataFrame:
 
 
 def latest_handler(table_root: str, compact_every: int = 1):
-    """Upserts each batch by ``transaction_id``, merge-on-read.
+    """Upserts each batch by ``transaction_id``.
 
-    A batch writes only its own newest line per transaction, as partition
-    ``batch=<id>`` of a delta table; the table is the newest line per
-    transaction over the last compacted base and the later deltas, and
-    every ``compact_every`` batches the deltas are folded into a new base.
+    Every ``compact_every`` batches the table is written anew: the newest
+    line per transaction over the last written table, the deltas since and
+    the batch itself.  The other batches write only their own newest lines, as
+    partition ``batch=<id>`` of a delta table that readers merge.
     A line replaces a stored row only when it is later in export order,
     which the newest-line rule guarantees in any order of application.
     """
@@ -184,23 +186,26 @@ def latest_handler(table_root: str, compact_every: int = 1):
         spark = batch.sparkSession
         if _already_applied(spark, table_root, batch_id):
             return
-        newest = latest_versions(batch.select(*STAGED_COLUMNS)).withColumn("batch", F.lit(batch_id))
-        (
-            newest.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(f"{table_root}/deltas")
-        )
+        lines = batch.select(*STAGED_COLUMNS)
         publisher = Publisher(spark, table_root, version=_batch_version(batch_id))
         if (batch_id + 1) % compact_every == 0:
-            publisher.write("current_purchases", current_table(spark, table_root, upto=batch_id))
+            stored = _table_parts(spark, table_root, upto=batch_id - 1)
+            publisher.write("current_purchases", latest_versions(reduce(DataFrame.unionByName, stored, lines)))
+        else:
+            (
+                latest_versions(lines).withColumn("batch", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(f"{table_root}/deltas")
+            )
         publisher.commit()
 
     return handle
 
 
-def current_table(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame:
-    """The upserted table: newest line per transaction over the base and later deltas."""
+def _table_parts(spark: SparkSession, table_root: str, upto: int | None = None) -> list[DataFrame]:
+    """The last written table, if any, and the deltas after it (up to batch ``upto``), if there are any."""
     base_version = latest_version(spark, table_root, "current_purchases")
     base_batch = int(base_version) if base_version is not None else -1
     parts = []
@@ -209,18 +214,21 @@ def current_table(spark: SparkSession, table_root: str, upto: int | None = None)
     try:
         deltas = spark.read.parquet(f"{table_root}/deltas")
     except AnalysisException:
-        deltas = None
-    if deltas is not None:
-        wanted = F.col("batch") > base_batch
-        if upto is not None:
-            wanted = wanted & (F.col("batch") <= upto)
-        parts.append(deltas.where(wanted).select(*STAGED_COLUMNS))
+        return parts
+    wanted = F.col("batch") > base_batch
+    if upto is not None:
+        wanted = wanted & (F.col("batch") <= upto)
+    return [*parts, deltas.where(wanted).select(*STAGED_COLUMNS)]
+
+
+def current_table(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame:
+    """The upserted table: newest line per transaction over the last written table and later deltas."""
+    parts = _table_parts(spark, table_root, upto)
     if not parts:
         return type_lines(spark.createDataFrame([], EXPORT_SCHEMA)).where(F.lit(False))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return latest_versions(union)
+    if len(parts) == 1 and latest_version(spark, table_root, "current_purchases") is not None:
+        return parts[0]  # each transaction is there once already
+    return latest_versions(reduce(DataFrame.unionByName, parts))
 
 
 def stream_latest_purchases(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str, files_per_batch: int | None = 64) -> DataFrame:
