@@ -34,3 +34,9 @@ def test_too_many_columns_fail(spark, scratch):
     assert [tuple(r) for r in read_csv_by_header(spark, scratch, ["c"], "file_month", 3).collect()] == [("2023-01", 1, "3")]
     with pytest.raises(Exception, match="more than 2 columns"):
         read_csv_by_header(spark, scratch, ["c"], "file_month", 2).collect()
+
+
+def test_headers_are_found_without_sorting_records(spark, scratch):
+    write(scratch, "2023-01", "a,b\n1,2\n")
+    records = read_csv_by_header(spark, scratch, ["b"], "file_month")
+    assert "SortAggregate" not in records._jdf.queryExecution().executedPlan().toString()

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tokomart.functions.text import null_missing
 from tokomart.operators.lookup import join_small
-from tokomart.session import checkpoint_root
+from tokomart.session import checkpoint_root, run_folder
 
 # Types of the numeric export columns; every other column stays text.
 NUMERIC_TYPES = {
@@ -114,18 +114,19 @@ def read_csv_by_header(
     read in one pass, whatever their headers; one with more than
     ``max_fields`` columns fails the job.
     """
-    checkpoint_root(spark)
     fields = [f"_c{i}" for i in range(max_fields + 1)]
     reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, folder_column]))
     reader = reader.option("header", False).option("escape", '"').option("multiLine", True).option("lineSep", "\n")
     reader = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-    records = reader.csv(path).select(
-        folder_column,
-        F.array(*fields).alias("_fields"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_id"),
-    ).checkpoint(eager=True)
-    headers = records.groupBy("_file").agg(F.min("_id").alias("_first"), F.min_by("_fields", "_id").alias("_names"))
+    parsed = run_folder(spark, "csv_records")  # Parquet takes no room for the fields that a file lacks
+    reader.csv(path).select(
+        folder_column, *fields, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id")
+    ).write.parquet(parsed)
+    schema = ", ".join(f"{name} string" for name in [folder_column, *fields, "_file"]) + ", _id long"
+    stored = spark.read.schema(schema).parquet(parsed)
+    records = stored.select(folder_column, F.array(*fields).alias("_fields"), "_file", "_id")
+    firsts = stored.groupBy("_file").agg(F.min("_id").alias("_first"))
+    headers = join_small(records.select("_file", F.col("_id").alias("_first"), F.col("_fields").alias("_names")), firsts, ["_file", "_first"])
     too_many = F.get("_names", F.lit(max_fields)).isNotNull()
     message = F.concat(F.lit(f"more than {max_fields} columns in "), F.col("_file"))
     places = [
