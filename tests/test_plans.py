@@ -1,6 +1,6 @@
 """Physical plans keep the properties the jobs rely on at scale."""
 
-from tokomart.operators.lines import staged_lines, type_lines, valid_lines
+from tokomart.operators.lines import distinct_lines, staged_lines, type_lines, valid_lines
 from tokomart.operators.versions import current_purchases
 from tokomart.plans import customers, marts, sales, store, store_reports
 from tokomart.sources.export import read_export
@@ -42,6 +42,10 @@ def test_lines_are_shuffled_before_copies_are_dropped(spark, small_dir):
     assert "Aggregate" not in text[text.index("Exchange") :]
 
 
+def test_lines_in_order_are_shuffled_once(spark, small_dir):
+    assert plan(distinct_lines(read_export(spark, small_dir), in_order=True)).count("Exchange") == 1
+
+
 def test_merge_looks_up_newest_lines_once(spark, small_dir):
     merged = store.merged_records(read_records(spark, small_dir), type_lines(read_export(spark, small_dir)))
     assert plan(merged).count("max_by(") == plan(current_purchases(read_export(spark, small_dir))).count("max_by(")
