@@ -222,6 +222,27 @@ def test_lines_with_changed_words_are_linked_by_edits_only(spark):
     assert {i: found.get(i, i) for i in expected} == expected
 
 
+def test_lines_with_other_words_are_not_compared(spark):
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("aehinorst"), rng.integers(2, 7))) for _ in range(60)]  # made up for the test
+    lines = set()
+    for _ in range(300):
+        changed = list(words)
+        changed[rng.integers(60)] = "".join(rng.choice(list("aehinorst"), rng.integers(2, 7)))
+        lines.add(" ".join(changed))
+    lines = sorted(lines)
+    near = {(i, j) for i in range(len(lines)) for j in range(i) if one_word_edits(lines[i], lines[j]) <= 2}
+    rows = spark.createDataFrame([(i, t, i) for i, t in enumerate(lines)], "line long, bytes string, component long")
+    pairs = [tuple(r) for r in line_dedup.alike(rows).collect()]
+    assert near and near <= set(pairs)
+    assert len(pairs) == len(set(pairs)) < 2 * len(lines)
+
+
+def one_word_edits(a, b):
+    """The edits between two lines of as many words."""
+    return sum(edit_distance(x, y) for x, y in zip(a.split(), b.split()) if x != y)
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.find_duplicates, shingle_join.near_duplicate_groups, repeated_passages.remove_repeated_passages, line_dedup.remove_repeated_lines])
 def test_no_documents(no_docs, operator):
     assert operator(no_docs).collect() == []
