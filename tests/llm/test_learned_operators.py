@@ -79,3 +79,12 @@ def test_severity_is_learnt(spark):
     assert (np.diff(model.thresholds) > 0).all()
     means = toxicity.score_severity(docs, model).where("doc_id between 600 and 899").groupBy("grade").agg(F.avg("severity").alias("s")).orderBy("grade").collect()
     assert means[0].s < 0.5 < means[1].s < means[2].s
+
+
+def test_words_without_a_weight_are_not_remembered_with_features():
+    features = toxicity._Features().of("Wonderful weather, today!")
+    one = min(features)
+    weighted = toxicity._Features({one: 0.5})
+    assert len(features) > 3
+    assert weighted.of("Wonderful weather, today!") == {one}
+    assert sorted(map(len, weighted.values())) == [0, 0, 1]

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +39,21 @@ BEGINNING = 4
 
 
 class _Features(dict):
-    """The hashed features of a word: itself without outer punctuation, and its beginning."""
+    """The hashed features of a word: itself without outer punctuation, and its beginning.
+
+    With ``weights``, only the features that have one: most words have none, and take little room then.
+    """
+
+    def __init__(self, weights: dict[int, float] | None = None) -> None:
+        super().__init__()
+        self.weights = weights
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         core = word.strip(_EDGES)
         parts = (core, b"^" + core[:BEGINNING]) if len(core) > BEGINNING else (core,) if core else ()
         found = tuple(zlib.crc32(p) % FEATURES for p in parts)
+        if self.weights is not None:
+            found = tuple(f for f in found if f in self.weights)
         if len(self) < REMEMBERED_WORDS:
             self[word] = found
         return found
@@ -147,14 +155,16 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        features = _Features()
-        weight = shared.value.weights.tolist().__getitem__
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        used = np.flatnonzero(shared.value.weights)
+        weights = dict(zip(used.tolist(), shared.value.weights[used].tolist()))
+        features, weight = _Features(weights), weights.__getitem__
         for texts in batches:
-            scores = np.array([sum(map(weight, features.of(t))) for t in texts], dtype=np.float64)
-            yield pd.Series(shared.value.severity(scores))
+            # one text at a time, so that a batch is not held twice
+            scores = np.array([sum(map(weight, features.of(t.as_py()))) for t in texts], dtype=np.float64)
+            yield pa.array(shared.value.severity(scores))
 
-    severity = F.pandas_udf(score, "double", F.PandasUDFType.SCALAR_ITER)
+    severity = F.arrow_udf(score, "double", F.ArrowUDFType.SCALAR_ITER)
     scored = docs.withColumn("severity", severity(F.col("text").cast("string")))
     return scored.withColumn("toxic", F.col("severity") >= REJECT_FROM)
 
