@@ -222,6 +222,14 @@ def test_lines_with_changed_words_are_linked_by_edits_only(spark):
     assert {i: found.get(i, i) for i in expected} == expected
 
 
+def test_documents_come_without_their_repeated_passages(spark):
+    folder, passage = run_folder(spark, "test"), "".join(chr(97 + i * i % 23 % 19) + str(i) for i in range(200))  # made up for the test
+    texts = [f"first {passage}", f"{passage} second", "third", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    rows = repeated_passages.documents_without_repeats(spark, folder).collect()
+    assert {r.doc_id: r.text for r in rows} == {0: "first ", 1: " second", 2: "third", 3: ""}
+
+
 def test_lines_with_other_words_are_not_compared(spark):
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("aehinorst"), rng.integers(2, 7))) for _ in range(60)]  # made up for the test
