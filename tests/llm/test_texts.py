@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tokomart.llm import exact_dedup, line_dedup, packing, repeated_passages, shingle_join, token_files, word_table
+from tokomart.llm.components import components
 from tokomart.llm.encoding import tokenizer_text
 from tokomart.session import run_folder
 
@@ -251,6 +252,21 @@ def one_word_edits(a, b):
     return sum(edit_distance(x, y) for x, y in zip(a.split(), b.split()) if x != y)
 
 
+def test_few_links_take_few_tasks(spark):
+    links = spark.createDataFrame([(1, 2), (2, 3), (7, 8)], "a long, b long")
+    wanted = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        found = components(links)
+        assert found.rdd.getNumPartitions() < 2 * 40
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)]
+
+
 @pytest.mark.parametrize("operator", [exact_dedup.find_duplicates, shingle_join.near_duplicate_groups, repeated_passages.remove_repeated_passages, line_dedup.remove_repeated_lines])
 def test_no_documents(no_docs, operator):
     assert operator(no_docs).collect() == []
