@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tokomart.llm import toxicity, url_templates, vector_dedup
+from tokomart.llm.encoding import tokenizer_text, word_encoder
 
 
 def test_vector_links_match_all_pairs(spark):
@@ -88,3 +89,9 @@ def test_words_without_a_weight_are_not_remembered_with_features():
     assert len(features) > 3
     assert weighted.of("Wonderful weather, today!") == {one}
     assert sorted(map(len, weighted.values())) == [0, 0, 1]
+
+
+def test_words_encoded_before_make_room_for_features():
+    word_encoder(tokenizer_text("word_bpe_49k.json")).words(["one", "two"])
+    toxicity._Features()
+    assert word_encoder.cache_info().currsize == 0

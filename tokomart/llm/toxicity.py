@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tokomart.llm.encoding import word_encoder
+
 #: Labelled texts used for fitting: those with the smallest hash of their id.
 SAMPLE = 10_000
 FEATURES = 1 << 18
@@ -46,6 +48,7 @@ class _Features(dict):
 
     def __init__(self, weights: dict[int, float] | None = None) -> None:
         super().__init__()
+        word_encoder.cache_clear()  # a worker that encoded texts before still holds their words
         self.weights = weights
 
     def __missing__(self, word: bytes) -> tuple[int, ...]:
