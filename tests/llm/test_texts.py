@@ -2,10 +2,12 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -281,3 +283,18 @@ def test_columns_of_any_name_stay(docs, operator):
     replaced = {"kept"} if operator is repeated_passages.remove_repeated_passages else set()
     for row in found.take(5):
         assert all(row[c] == i for i, c in enumerate(names) if c not in replaced)
+
+
+def test_comparing_passages_takes_little_memory():
+    rng = np.random.default_rng(9)
+    texts = [rng.integers(97, 123, 760, dtype=np.uint8).tobytes() for _ in range(3000)]  # made up for the test
+    texts[1] = texts[0]
+    rows = pd.DataFrame({"text_key": range(3000), "first": 5, "offset": 360, "region_text": texts, "key": 1})
+    tracemalloc.start()
+    try:
+        found = repeated_passages._equal_windows(rows, 400)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.values.tolist() == [[0, 5, 765], [1, 5, 765]]
+    assert peak < 4 * sum(map(len, texts))
